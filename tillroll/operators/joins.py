@@ -1,0 +1,27 @@
+"""Join helpers that keep broadcasts behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Upper bound on the rows of a dimension that is shipped whole to every task.
+# A key map of two short text columns takes well under 100 bytes per row, so
+# this bound keeps a broadcast in the tens of megabytes.
+DEFAULT_BROADCAST_ROWS = 500_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so it stays cheap however
+    large the table is. A larger table is left to a shuffle join, which
+    adaptive execution may still turn into a broadcast, or split when one key
+    is skewed.
+
+    Use it on base dimensions only: on a DataFrame derived from the fact the
+    check would compute the whole plan once more.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
