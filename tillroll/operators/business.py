@@ -110,7 +110,7 @@ def last_sale_by_article(stg_sales: DataFrame) -> DataFrame:
     )
 
 
-def _recency_key() -> F.Column:
+def recency_key() -> F.Column:
     # Smallest key wins: an undated sale first, then the latest day, then the
     # smallest article id in text order.
     return F.struct(
@@ -130,7 +130,7 @@ def last_sold_article(stg_articles: DataFrame, stg_sales: DataFrame) -> DataFram
     catalogue_pairs = stg_articles.select("product_code", "article_id").distinct()
     sold = catalogue_pairs.join(last_sale_by_article(stg_sales), "article_id")
     return sold.groupBy("product_code").agg(
-        F.min_by("article_id", _recency_key()).alias("article_id")
+        F.min_by("article_id", recency_key()).alias("article_id")
     )
 
 

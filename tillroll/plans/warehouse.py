@@ -72,7 +72,7 @@ class Warehouse:
         return f"`{self.database}`.`{name}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(name, self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{name}")
 
     def location(self, name: str) -> str:
         """Folder holding the current version of a table."""
