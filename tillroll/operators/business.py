@@ -120,6 +120,19 @@ def recency_key() -> F.Column:
     )
 
 
+def last_sold_from_article_dates(stg_articles: DataFrame, last_sales: DataFrame) -> DataFrame:
+    """Per product with a sale, its most recently sold article, from per-article dates.
+
+    ``last_sales`` has the columns of :func:`last_sale_by_article` and may hold
+    several rows per article (dates of several batches).
+    """
+    catalogue_pairs = stg_articles.select("product_code", "article_id").distinct()
+    sold = catalogue_pairs.join(last_sales, "article_id")
+    return sold.groupBy("product_code").agg(
+        F.min_by("article_id", recency_key()).alias("article_id")
+    )
+
+
 def last_sold_article(stg_articles: DataFrame, stg_sales: DataFrame) -> DataFrame:
     """Per product with a sale, the article sold most recently.
 
@@ -127,11 +140,7 @@ def last_sold_article(stg_articles: DataFrame, stg_sales: DataFrame) -> DataFram
     is reduced to one row per article before it meets the catalogue, and the
     choice per product is a hash aggregate rather than a sort of its sales.
     """
-    catalogue_pairs = stg_articles.select("product_code", "article_id").distinct()
-    sold = catalogue_pairs.join(last_sale_by_article(stg_sales), "article_id")
-    return sold.groupBy("product_code").agg(
-        F.min_by("article_id", recency_key()).alias("article_id")
-    )
+    return last_sold_from_article_dates(stg_articles, last_sale_by_article(stg_sales))
 
 
 def products_without_sales(stg_articles: DataFrame, last_sold: DataFrame) -> DataFrame:
@@ -140,20 +149,21 @@ def products_without_sales(stg_articles: DataFrame, last_sold: DataFrame) -> Dat
     return largest.join(last_sold.select("product_code"), "product_code", "left_anti")
 
 
-def chosen_product_articles(stg_articles: DataFrame, stg_sales: DataFrame) -> DataFrame:
-    """The article that represents each product: last sold, else the largest id."""
-    last_sold = last_sold_article(stg_articles, stg_sales)
-    return last_sold.unionByName(products_without_sales(stg_articles, last_sold))
+def products_from_article_dates(stg_articles: DataFrame, last_sales: DataFrame) -> DataFrame:
+    """The product dimension from per-article last sale dates (see :func:`bss_products`)."""
+    last_sold = last_sold_from_article_dates(stg_articles, last_sales)
+    chosen = last_sold.unionByName(products_without_sales(stg_articles, last_sold))
+    rows = stg_articles.join(chosen, ["product_code", "article_id"], "left_semi")
+    return rows.select(
+        F.col("product_code").alias("product_reference"),
+        *[F.col(source).alias(name) for name, source in PRODUCT_ATTRIBUTES],
+    )
 
 
 def bss_products(stg_articles: DataFrame, stg_sales: DataFrame) -> DataFrame:
     """Product dimension: one row per product from its representative catalogue row.
 
+    The representative is the last sold article, else the largest article id.
     A product whose chosen catalogue row is listed twice appears twice.
     """
-    chosen = chosen_product_articles(stg_articles, stg_sales)
-    rows = stg_articles.join(chosen, ["product_code", "article_id"], "left_semi")
-    return rows.select(
-        F.col("product_code").alias("product_reference"),
-        *[F.col(source).alias(name) for name, source in PRODUCT_ATTRIBUTES],
-    )
+    return products_from_article_dates(stg_articles, last_sale_by_article(stg_sales))

@@ -300,3 +300,63 @@ with_share AS (
 
 LOW_SALES_ARTICLES_SQL = _low_sales_sql("")
 LOW_SALES_ARTICLES_SECTION_SQL = _low_sales_sql("AND prod.section_name = 'Womens Casual'")
+
+
+# Data tests stated directly.
+CHECK_NOT_NULL_SQL = _with(BUSINESS_CTES, "SELECT * FROM bss_customers WHERE age IS NULL")
+CHECK_UNIQUE_SQL = _with(BUSINESS_CTES, """
+SELECT article_reference AS unique_field, CAST(count(*) AS BIGINT) AS n_records
+FROM bss_articles WHERE article_reference IS NOT NULL
+GROUP BY 1 HAVING count(*) > 1""")
+CHECK_ACCEPTED_VALUES_SQL = _with(STAGE_CTES, """
+SELECT sales_channel_id AS value_field, CAST(count(*) AS BIGINT) AS n_records
+FROM stg_sales WHERE sales_channel_id NOT IN (1, 2)
+GROUP BY 1""")
+CHECK_RELATIONSHIPS_SQL = _with(BUSINESS_CTES, """
+SELECT s.customer_reference AS from_field
+FROM bss_sales s
+WHERE s.customer_reference IS NOT NULL
+  AND NOT EXISTS (SELECT NULL FROM bss_customers c WHERE c.customer_reference = s.customer_reference)""")
+CHECK_MATCHES_REGEX_SQL = """
+SELECT * FROM raw_sales
+WHERE customer_id IS NOT NULL AND NOT regexp_full_match(customer_id, '[0-9a-f]{64}')"""
+CHECK_VALUES_BETWEEN_SQL = _with(
+    BUSINESS_CTES, "SELECT * FROM bss_customers WHERE age IS NOT NULL AND NOT age BETWEEN 18 AND 80"
+)
+CHECK_SUM_BETWEEN_SQL = _with(STAGE_CTES, """
+SELECT total FROM (SELECT CAST(sum(price) AS DECIMAL(21,2)) AS total FROM stg_sales)
+WHERE NOT total BETWEEN 0 AND 1000""")
+CHECK_TOP_RANKING_SQL = _with(
+    REPORT_CTES, f"SELECT {BEST_SELLING_COLUMNS} FROM ranked_products WHERE ranking <= 7 AND ranking > 5"
+)
+TABLE_DIFF_SQL = _with(REPORT_CTES, f"""
+(SELECT {BEST_SELLING_COLUMNS}, 'a_minus_b' AS which_diff FROM (
+    SELECT {BEST_SELLING_COLUMNS} FROM ranked_products WHERE ranking <= 5
+    EXCEPT
+    SELECT {BEST_SELLING_COLUMNS} FROM ranked_products_rank WHERE ranking <= 5))
+UNION ALL
+(SELECT {BEST_SELLING_COLUMNS}, 'b_minus_a' AS which_diff FROM (
+    SELECT {BEST_SELLING_COLUMNS} FROM ranked_products_rank WHERE ranking <= 5
+    EXCEPT
+    SELECT {BEST_SELLING_COLUMNS} FROM ranked_products WHERE ranking <= 5))""")
+CHECK_PRODUCT_LAST_SOLD_SQL = _with(BUSINESS_CTES, """
+SELECT p.product_reference, p.product_name, p.product_description,
+       a.prod_name AS expected_name, a.detail_desc AS expected_product_description
+FROM bss_products p
+JOIN (
+    SELECT DISTINCT product_reference,
+        last_value(article_reference) OVER (
+            PARTITION BY product_reference
+            ORDER BY sales_date ASC NULLS LAST, article_reference DESC
+            RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING
+        ) AS article_reference
+    FROM bss_sales
+) last ON last.product_reference = p.product_reference
+JOIN stg_articles a ON a.product_code = p.product_reference AND a.article_id = last.article_reference
+WHERE p.product_name <> a.prod_name OR p.product_description <> a.detail_desc""")
+SALES_IN_DATE_RANGE_SQL = _with(
+    BUSINESS_CTES,
+    "SELECT * FROM bss_sales WHERE sales_date BETWEEN DATE '2019-12-01' AND DATE '2020-03-01'",
+)
+PREVIEW_ARTICLES_SQL = "SELECT * FROM raw_articles ORDER BY article_id LIMIT 50"
+STG_CHANNEL_SEED_SQL = "SELECT sales_channel_id, description FROM raw_sales_channels"

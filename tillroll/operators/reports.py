@@ -41,23 +41,31 @@ def monthly_sales_by_channel(sales: DataFrame, products: DataFrame) -> DataFrame
     return _with_product_names(grouped, products)
 
 
-def monthly_sales_from_stage(
-    stg_sales: DataFrame, articles: DataFrame, channels: DataFrame, products: DataFrame
-) -> DataFrame:
-    """The rows of :func:`monthly_sales_by_channel`, computed from the typed sales.
+def sales_by_article_month(stg_sales: DataFrame) -> DataFrame:
+    """Typed sales summed per year, month, channel id and article id.
 
-    The sales are first summed per month, channel id and article id, with a
-    map-side partial aggregate, so the dimension joins see one row per group
-    instead of one per sale, and a hot article never crosses the network row
-    by row. Joining those sums to every matching article and channel row and
-    summing again gives exactly the sums over the fact.
+    Columns: sales_year, sales_month, sales_channel_id, article_id, volume
+    (exact sum of price) and sales (row count). The aggregate combines rows
+    map-side before its shuffle, so a hot article costs one row per task.
     """
-    per_article = stg_sales.groupBy(
+    return stg_sales.groupBy(
         F.year("t_dat").alias("sales_year"),
         F.month("t_dat").alias("sales_month"),
         "sales_channel_id",
         "article_id",
     ).agg(F.sum("price").alias("volume"), F.count(F.lit(1)).alias("sales"))
+
+
+def monthly_sales_from_article_sums(
+    per_article: DataFrame, articles: DataFrame, channels: DataFrame, products: DataFrame
+) -> DataFrame:
+    """Monthly sales by channel and product from per-article sums.
+
+    ``per_article`` has the columns of :func:`sales_by_article_month`, and may
+    hold several rows per key (sums of several batches). Joining the sums to
+    every matching article and channel row and summing again gives exactly the
+    sums over the fact's rows.
+    """
     article_map = broadcast_if_small(article_products(articles))
     channel_names = broadcast_if_small(channels.select("sales_channel_id", "sales_channel_name"))
     joined = per_article.join(
@@ -70,6 +78,20 @@ def monthly_sales_from_stage(
     return _with_product_names(grouped, products)
 
 
+def monthly_sales_from_stage(
+    stg_sales: DataFrame, articles: DataFrame, channels: DataFrame, products: DataFrame
+) -> DataFrame:
+    """The rows of :func:`monthly_sales_by_channel`, computed from the typed sales.
+
+    The sales are summed per month, channel id and article id before any
+    join, so the dimension joins see one row per group instead of one per
+    sale, and a hot article never crosses the network row by row.
+    """
+    return monthly_sales_from_article_sums(
+        sales_by_article_month(stg_sales), articles, channels, products
+    )
+
+
 def _ranking(method: str) -> Column:
     by_volume = Window.partitionBy(*MONTHLY_KEYS).orderBy(F.col("sales_volume").desc_nulls_first())
     if method == "dense_rank":
