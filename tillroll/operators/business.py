@@ -110,6 +110,14 @@ def last_sale_by_article(stg_sales: DataFrame) -> DataFrame:
     )
 
 
+def last_sales_of_article_months(per_article_month: DataFrame) -> DataFrame:
+    """Per-article last sale dates from per-article, per-month sums of the sales."""
+    return per_article_month.groupBy("article_id").agg(
+        F.max("last_sale_date").alias("last_sale_date"),
+        F.max("has_undated_sale").alias("has_undated_sale"),
+    )
+
+
 def recency_key() -> F.Column:
     # Smallest key wins: an undated sale first, then the latest day, then the
     # smallest article id in text order.

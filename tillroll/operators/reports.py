@@ -45,15 +45,22 @@ def sales_by_article_month(stg_sales: DataFrame) -> DataFrame:
     """Typed sales summed per year, month, channel id and article id.
 
     Columns: sales_year, sales_month, sales_channel_id, article_id, volume
-    (exact sum of price) and sales (row count). The aggregate combines rows
-    map-side before its shuffle, so a hot article costs one row per task.
+    (exact sum of price), sales (row count), last_sale_date and
+    has_undated_sale. The aggregate combines rows map-side before its shuffle,
+    so a hot article costs one row per task. One such scan of the sales feeds
+    both the monthly report and the choice of each product's last sold article.
     """
     return stg_sales.groupBy(
         F.year("t_dat").alias("sales_year"),
         F.month("t_dat").alias("sales_month"),
         "sales_channel_id",
         "article_id",
-    ).agg(F.sum("price").alias("volume"), F.count(F.lit(1)).alias("sales"))
+    ).agg(
+        F.sum("price").alias("volume"),
+        F.count(F.lit(1)).alias("sales"),
+        F.max("t_dat").alias("last_sale_date"),
+        F.max(F.col("t_dat").isNull()).alias("has_undated_sale"),
+    )
 
 
 def monthly_sales_from_article_sums(

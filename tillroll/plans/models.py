@@ -53,18 +53,29 @@ class BusinessModels:
     products: DataFrame
     sales: DataFrame
     stage: StageModels
+    article_month_sums: DataFrame
 
     @classmethod
     def from_stage(cls, stg: StageModels) -> "BusinessModels":
+        """Lazy models of every business table.
+
+        The typed sales are summed once per article and month; the product
+        dimension (through each article's last sale day) and the monthly
+        report both read that one aggregate.
+        """
         articles = business.bss_articles(stg.articles)
         channels = business.bss_sales_channels(stg.sales_channels)
+        sums = reports.sales_by_article_month(stg.sales)
         return cls(
             articles=articles,
             customers=business.bss_customers(stg.customers),
             sales_channels=channels,
-            products=business.bss_products(stg.articles, stg.sales),
+            products=business.products_from_article_dates(
+                stg.articles, business.last_sales_of_article_months(sums)
+            ),
             sales=business.bss_sales(stg.sales, articles, channels),
             stage=stg,
+            article_month_sums=sums,
         )
 
     @classmethod
@@ -73,8 +84,8 @@ class BusinessModels:
 
     def monthly_sales(self) -> DataFrame:
         """Monthly sales by channel, aggregated from the typed sales before any join."""
-        return reports.monthly_sales_from_stage(
-            self.stage.sales, self.articles, self.sales_channels, self.products
+        return reports.monthly_sales_from_article_sums(
+            self.article_month_sums, self.articles, self.sales_channels, self.products
         )
 
     def ranked_products(self, method: str = "dense_rank") -> DataFrame:

@@ -6,8 +6,8 @@ new files, and every micro-batch:
 
 * rebuilds the CSV records of its files and parses the well-formed sales;
 * sets malformed records aside in a quarantine table;
-* sums its typed sales per month, channel and article, and keeps each
-  article's latest sale day, so that the monthly report can be brought up to
+* sums its typed sales per month, channel and article, with each article's
+  latest sale day, so that the monthly report can be brought up to
   date without rereading earlier batches.
 
 Each micro-batch writes its outputs to folders of its own and then a commit
@@ -22,7 +22,6 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import business, reports, stage
@@ -37,7 +36,6 @@ LINE_SCHEMA = "file_name string, line_number bigint, line string, landed_at time
 SALES = "sales"
 QUARANTINE = "quarantine"
 ARTICLE_MONTHS = "article_months"
-ARTICLE_LAST_SALES = "article_last_sales"
 COMMITS = "commits"
 
 OUTPUT_SCHEMAS = {
@@ -45,8 +43,7 @@ OUTPUT_SCHEMAS = {
            "article_id string, price string, sales_channel_id string",
     QUARANTINE: "file_name string, line_number bigint, record string, fields int, expected_fields int",
     ARTICLE_MONTHS: "sales_year int, sales_month int, sales_channel_id int, article_id string, "
-                    "volume decimal(21,2), sales bigint",
-    ARTICLE_LAST_SALES: "article_id string, last_sale_date date, has_undated_sale boolean",
+                    "volume decimal(21,2), sales bigint, last_sale_date date, has_undated_sale boolean",
 }
 
 
@@ -105,10 +102,7 @@ def batch_outputs(lines: DataFrame) -> dict[str, DataFrame]:
     return {
         SALES: valid,
         QUARANTINE: landed.malformed_records(records, [SALES_SOURCE]),
-        ARTICLE_MONTHS: reports.sales_by_article_month(typed).withColumn(
-            "volume", F.col("volume").cast("decimal(21,2)")
-        ),
-        ARTICLE_LAST_SALES: business.last_sale_by_article(typed),
+        ARTICLE_MONTHS: reports.sales_by_article_month(typed),
     }
 
 
@@ -178,11 +172,7 @@ def live_monthly_sales(spark: SparkSession, output_dir: str, raw: RawTables) ->
     articles = business.bss_articles(stg.articles)
     channels = business.bss_sales_channels(stg.sales_channels)
     sums = reports.sales_by_article_month(stg.sales).unionByName(outputs.read(spark, ARTICLE_MONTHS))
-    last_sales = business.last_sale_by_article(stg.sales).unionByName(
-        outputs.read(spark, ARTICLE_LAST_SALES)
-    ).groupBy("article_id").agg(
-        F.max("last_sale_date").alias("last_sale_date"),
-        F.max("has_undated_sale").alias("has_undated_sale"),
+    products = business.products_from_article_dates(
+        stg.articles, business.last_sales_of_article_months(sums)
     )
-    products = business.products_from_article_dates(stg.articles, last_sales)
     return reports.monthly_sales_from_article_sums(sums, articles, channels, products)
