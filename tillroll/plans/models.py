@@ -7,6 +7,7 @@ Catalyst plans a whole chain of models as one query.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -45,39 +46,48 @@ class StageModels:
         )
 
 
-@dataclass(frozen=True)
 class BusinessModels:
-    articles: DataFrame
-    customers: DataFrame
-    sales_channels: DataFrame
-    products: DataFrame
-    sales: DataFrame
-    stage: StageModels
-    article_month_sums: DataFrame
+    """Lazy models of every business table, built on first use from the stage models.
+
+    The typed sales are summed once per article and month; the product
+    dimension (through each article's last sale day) and the monthly report
+    both read that one aggregate. Nothing is planned, and no dimension size is
+    checked, until a model is asked for.
+    """
+
+    def __init__(self, stage: StageModels):
+        self.stage = stage
 
     @classmethod
     def from_stage(cls, stg: StageModels) -> "BusinessModels":
-        """Lazy models of every business table.
-
-        The typed sales are summed once per article and month; the product
-        dimension (through each article's last sale day) and the monthly
-        report both read that one aggregate.
-        """
-        articles = business.bss_articles(stg.articles)
-        channels = business.bss_sales_channels(stg.sales_channels)
-        sums = reports.sales_by_article_month(stg.sales)
-        return cls(
-            articles=articles,
-            customers=business.bss_customers(stg.customers),
-            sales_channels=channels,
-            products=business.products_from_article_dates(
-                stg.articles, business.last_sales_of_article_months(sums)
-            ),
-            sales=business.bss_sales(stg.sales, articles, channels),
-            stage=stg,
-            article_month_sums=sums,
+        return cls(stg)
+
+    @cached_property
+    def articles(self) -> DataFrame:
+        return business.bss_articles(self.stage.articles)
+
+    @cached_property
+    def customers(self) -> DataFrame:
+        return business.bss_customers(self.stage.customers)
+
+    @cached_property
+    def sales_channels(self) -> DataFrame:
+        return business.bss_sales_channels(self.stage.sales_channels)
+
+    @cached_property
+    def article_month_sums(self) -> DataFrame:
+        return reports.sales_by_article_month(self.stage.sales)
+
+    @cached_property
+    def products(self) -> DataFrame:
+        return business.products_from_article_dates(
+            self.stage.articles, business.last_sales_of_article_months(self.article_month_sums)
         )
 
+    @cached_property
+    def sales(self) -> DataFrame:
+        return business.bss_sales(self.stage.sales, self.articles, self.sales_channels)
+
     @classmethod
     def from_raw(cls, raw: RawTables, drop_unknown: bool = True) -> "BusinessModels":
         return cls.from_stage(StageModels.from_raw(raw, drop_unknown=drop_unknown))
