@@ -273,7 +273,14 @@ def test_last_sold_article_ties_and_fallbacks(spark):
     never = business.products_without_sales(catalogue, business.last_sold_article(catalogue, sales))
     assert never.collect()[0].asDict() == {"product_code": "0000002", "article_id": "0000002002"}
     names = dict(business.bss_products(catalogue, sales).select("product_reference", "product_name").collect())
-    assert names["0000002"] == "name 0000002002" and names["0000001"] == "name 0000001001"
+    assert names == {
+        "0000001": "name 0000001001", "0000002": "name 0000002002",
+        "0000003": "name 0000003001", "0000004": "name 0000004002",
+    }
+    from_month_sums = business.products_from_article_dates(
+        catalogue, business.last_sales_of_article_months(reports.sales_by_article_month(sales))
+    )
+    assert dict(from_month_sums.select("product_reference", "product_name").collect()) == names
 
 
 def test_stage_sales_drops_unknown_and_keeps_repeats(spark):

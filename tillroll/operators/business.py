@@ -158,9 +158,23 @@ def products_without_sales(stg_articles: DataFrame, last_sold: DataFrame) -> Dat
 
 
 def products_from_article_dates(stg_articles: DataFrame, last_sales: DataFrame) -> DataFrame:
-    """The product dimension from per-article last sale dates (see :func:`bss_products`)."""
-    last_sold = last_sold_from_article_dates(stg_articles, last_sales)
-    chosen = last_sold.unionByName(products_without_sales(stg_articles, last_sold))
+    """The product dimension from per-article last sale dates (see :func:`bss_products`).
+
+    One aggregate per product over its catalogue articles chooses both
+    candidates at once: the most recently sold article (by
+    :func:`recency_key`, over the articles with a sale) and the largest article
+    id; the sold one wins when there is one. ``last_sales`` is read once, and
+    repeated catalogue rows change neither minimum nor maximum.
+    """
+    pairs = stg_articles.select("product_code", "article_id")
+    dated = pairs.join(last_sales, "article_id", "left")
+    sold = F.col("has_undated_sale").isNotNull()
+    chosen = dated.groupBy("product_code").agg(
+        F.coalesce(
+            F.min_by("article_id", F.when(sold, recency_key())),
+            F.max("article_id"),
+        ).alias("article_id")
+    )
     rows = stg_articles.join(chosen, ["product_code", "article_id"], "left_semi")
     return rows.select(
         F.col("product_code").alias("product_reference"),

@@ -12,6 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillroll.operators import business, reports, stage
+from tillroll.plans.warehouse import stored_once
 from tillroll.sources.raw import RawTables
 
 
@@ -49,10 +50,10 @@ class StageModels:
 class BusinessModels:
     """Lazy models of every business table, built on first use from the stage models.
 
-    The typed sales are summed once per article and month; the product
-    dimension (through each article's last sale day) and the monthly report
-    both read that one aggregate. Nothing is planned, and no dimension size is
-    checked, until a model is asked for.
+    Nothing is planned, and no dimension size is checked, until a model is
+    asked for. The monthly report sums the typed sales once per article and
+    month, stores that aggregate, and reads the stored copy twice: for the
+    sums and for each article's last sale day, which picks the product rows.
     """
 
     def __init__(self, stage: StageModels):
@@ -78,11 +79,13 @@ class BusinessModels:
     def article_month_sums(self) -> DataFrame:
         return reports.sales_by_article_month(self.stage.sales)
 
+    @cached_property
+    def stored_article_month_sums(self) -> DataFrame:
+        return stored_once(self.article_month_sums)
+
     @cached_property
     def products(self) -> DataFrame:
-        return business.products_from_article_dates(
-            self.stage.articles, business.last_sales_of_article_months(self.article_month_sums)
-        )
+        return business.bss_products(self.stage.articles, self.stage.sales)
 
     @cached_property
     def sales(self) -> DataFrame:
@@ -94,8 +97,12 @@ class BusinessModels:
 
     def monthly_sales(self) -> DataFrame:
         """Monthly sales by channel, aggregated from the typed sales before any join."""
+        sums = self.stored_article_month_sums
+        products = business.products_from_article_dates(
+            self.stage.articles, business.last_sales_of_article_months(sums)
+        )
         return reports.monthly_sales_from_article_sums(
-            self.article_month_sums, self.articles, self.sales_channels, self.products
+            sums, self.articles, self.sales_channels, products
         )
 
     def ranked_products(self, method: str = "dense_rank") -> DataFrame:

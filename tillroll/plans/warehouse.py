@@ -42,6 +42,21 @@ def shared_dir(spark: SparkSession) -> str:
     return folder
 
 
+def stored_once(df: DataFrame) -> DataFrame:
+    """``df`` computed now and written to the shared folder, with its lineage cut.
+
+    For an intermediate result that a plan reads more than once: every reader
+    takes the written copy instead of recomputing it from the sources, and a
+    lost executor costs no recomputation either.
+    """
+    spark = df.sparkSession
+    folder = shared_dir(spark)
+    context = spark.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(f"{folder}/checkpoints")
+    return df.checkpoint(eager=True)
+
+
 @contextlib.contextmanager
 def job_label(spark: SparkSession, label: str) -> Iterator[None]:
     """Label the Spark jobs started inside the block with a model name."""
