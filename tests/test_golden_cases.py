@@ -168,6 +168,31 @@ def test_age_segmentation_counts_each_sale_once_and_unknown_ages(spark):
     ]
 
 
+def test_age_segmentation_counts_repeated_customer_rows_in_bands_only(spark):
+    # c1 is listed three times with two ages; the month total counts each sale once.
+    fact = spark.createDataFrame(
+        [
+            (2020, 5, dt.date(2020, 5, 1), "c1", "a1", "p1", D("10.00"), "store"),
+            (2020, 5, dt.date(2020, 5, 2), "c2", "a1", "p1", D("30.00"), "store"),
+            (2020, 5, dt.date(2020, 5, 3), "c3", "a1", "p1", D("60.00"), "store"),
+        ],
+        FACT_SCHEMA,
+    )
+    ranked = spark.createDataFrame(
+        [(2020, 5, "store", "p1", 1)],
+        "sales_year int, sales_month int, sales_channel_name string, product_reference string, ranking int",
+    )
+    people = spark.createDataFrame(
+        [("c1", 25), ("c1", 47), ("c1", 25), ("c2", None)], "customer_reference string, age int"
+    )
+    result = reports.age_segmentation(ranked, fact, people)
+    assert as_tuples(result, "segment", "segment_sales_volume", "sales_percentage") == [
+        ("[-10-0)", D("90.00"), D("90.00")),
+        ("[20-30)", D("20.00"), D("20.00")),
+        ("[40-50)", D("10.00"), D("10.00")),
+    ]
+
+
 def test_low_sales_articles(fact, articles, products):
     result = reports.low_sales_articles(
         fact, articles, products, reference_date="2020-03-31", months_period=2,

@@ -19,8 +19,9 @@ def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) ->
     adaptive execution may still turn into a broadcast, or split when one key
     is skewed.
 
-    Use it on base dimensions only: on a DataFrame derived from the fact the
-    check would compute the whole plan once more.
+    The check runs the plan of ``df`` once more, so use it on dimensions and
+    on small results of stored or aggregated inputs, not on a plan that
+    scans the whole fact.
     """
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)

@@ -163,37 +163,58 @@ def age_segmentation(
 
     A sale is a top sale when its product ranks within ``top_n`` that month in
     any channel; it counts once, from every channel. A missing customer or
-    NULL age is age -1, band ``[-10-0)``. The share is of the month's total
-    top-sale volume, NULL when that total is 0.
-
-    Top sales are summed per month and customer before the customer join, and
-    the month total is taken from those sums, so no task ever holds a whole
-    month of sales.
+    NULL age is age -1, band ``[-10-0)``. A customer listed several times
+    counts once per row in the band volumes. The share is of the month's
+    total top-sale volume, NULL when that total is 0.
+
+    The top products (a few per month and channel, more only on tied volumes)
+    are broadcast once their count is checked, so the fact is filtered where
+    it is read. Top sales are summed per month and customer, and the customer
+    rows are reduced to one row per customer and band with its row count. One
+    aggregate per month and band then gives both the band volumes (weighted
+    by the row counts) and the month totals (each customer's volume taken
+    once, on its smallest band), so the fact is read once.
     """
     top_sales = sales.join(
-        top_products(ranked, top_n), ["sales_year", "sales_month", "product_reference"], "left_semi"
+        broadcast_if_small(top_products(ranked, top_n)),
+        ["sales_year", "sales_month", "product_reference"],
+        "left_semi",
     )
     by_customer = top_sales.groupBy("sales_year", "sales_month", "customer_reference").agg(
         F.sum("price").alias("volume")
     )
-    month_totals = by_customer.groupBy("sales_year", "sales_month").agg(
-        F.sum("volume").alias("month_volume")
+    unknown_band = F.floor(F.lit(-1) / F.lit(interval_size)).cast("bigint")
+    customer_bands = (
+        customers.select(
+            "customer_reference",
+            F.floor(F.coalesce(F.col("age"), F.lit(-1)) / F.lit(interval_size)).cast("bigint").alias("band"),
+        )
+        .groupBy("customer_reference", "band")
+        .agg(F.count(F.lit(1)).alias("copies"))
+        .withColumn(
+            "first_band",
+            F.col("band") == F.min("band").over(Window.partitionBy("customer_reference")),
+        )
+    )
+    joined = by_customer.join(customer_bands, "customer_reference", "left").select(
+        "sales_year",
+        "sales_month",
+        "volume",
+        F.coalesce(F.col("band"), unknown_band).alias("band"),
+        F.coalesce(F.col("copies"), F.lit(1)).alias("copies"),
+        F.coalesce(F.col("first_band"), F.lit(True)).alias("first_band"),
     )
-    ages = customers.select("customer_reference", "age")
-    band = F.floor(F.coalesce(F.col("age"), F.lit(-1)) / F.lit(interval_size)).cast("bigint")
-    bands = (
-        by_customer.join(ages, "customer_reference", "left")
-        .groupBy("sales_year", "sales_month", band.alias("band"))
-        .agg(F.sum("volume").cast("decimal(21,2)").alias("segment_sales_volume"))
+    bands = joined.groupBy("sales_year", "sales_month", "band").agg(
+        F.sum(F.col("volume") * F.col("copies")).cast("decimal(21,2)").alias("segment_sales_volume"),
+        F.sum(F.when(F.col("first_band"), F.col("volume"))).alias("counted_volume"),
     )
-    return bands.join(month_totals, ["sales_year", "sales_month"]).select(
+    month_volume = F.sum("counted_volume").over(Window.partitionBy("sales_year", "sales_month"))
+    return bands.select(
         "sales_year",
         "sales_month",
         age_band_label(F.col("band"), interval_size).alias("segment"),
         "segment_sales_volume",
-        exact_percentage(F.col("segment_sales_volume"), F.col("month_volume"), 11).alias(
-            "sales_percentage"
-        ),
+        exact_percentage(F.col("segment_sales_volume"), month_volume, 11).alias("sales_percentage"),
     )
 
 
