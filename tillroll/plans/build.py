@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,6 +54,19 @@ def sales_in_date_range(
     )
 
 
+def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
+    """Row count of every DataFrame, computed by one Spark job over a union of counts.
+
+    The counts run as stages of one job, side by side, instead of one job
+    after another.
+    """
+    counts = [
+        df.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("name"), "rows")
+        for name, df in frames.items()
+    ]
+    return {row["name"]: row["rows"] for row in reduce(DataFrame.unionByName, counts).collect()}
+
+
 def publish_stage(warehouse: Warehouse, stg: StageModels) -> StageModels:
     """Publish the four stage models as views and return them read by name."""
     return StageModels(
@@ -116,7 +131,8 @@ def full_build(
         ("age_segmentation", "table", ages),
         ("low_sales_articles", "table", low),
     ]
-    summary = [(model, kind, df.count()) for model, kind, df in published]
+    counts = row_counts({model: df for model, _, df in published})
+    summary = [(model, kind, counts[model]) for model, kind, _ in published]
     return spark.createDataFrame(summary, "model string, materialization string, rows bigint")
 
 
