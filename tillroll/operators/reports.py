@@ -248,8 +248,14 @@ def low_sales_articles(
     """
     end = _as_date(reference_date)
     start = F.add_months(end, -months_period)
+    # The month bounds restate the date bounds on the year and month columns,
+    # so a fact stored in year and month folders is pruned by folder.
+    month_index = F.col("sales_year") * F.lit(12) + F.col("sales_month")
+    in_months = month_index.between(
+        F.year(start) * F.lit(12) + F.month(start), F.year(end) * F.lit(12) + F.month(end)
+    )
     in_period = (
-        sales.where(F.col("sales_date").between(start, end))
+        sales.where(in_months & F.col("sales_date").between(start, end))
         .groupBy("article_reference")
         .agg(F.sum("price").alias("volume"))
     )
