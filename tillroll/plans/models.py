@@ -12,7 +12,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from tillroll.operators import business, reports, stage
-from tillroll.plans.warehouse import stored_once
+from tillroll.session import stored_once
 from tillroll.sources.raw import RawTables
 
 

@@ -15,47 +15,12 @@ table it replaces (a keyed merge does).
 from __future__ import annotations
 
 import contextlib
-import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
-
-
-def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder, from ``spark.checkpoint.dir``.
-
-    When the setting is absent and Spark runs in local mode, a new folder is
-    created and set, so that checkpoints and tables have a home. On a cluster
-    the setting must name storage every executor can reach.
-    """
-    configured = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if configured:
-        return configured.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_DIR_KEY} to a folder shared by all executors")
-    folder = tempfile.mkdtemp(prefix="tillroll-")
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    spark.sparkContext.setCheckpointDir(folder)
-    return folder
-
-
-def stored_once(df: DataFrame) -> DataFrame:
-    """``df`` computed now and written to the shared folder, with its lineage cut.
-
-    For an intermediate result that a plan reads more than once: every reader
-    takes the written copy instead of recomputing it from the sources, and a
-    lost executor costs no recomputation either.
-    """
-    spark = df.sparkSession
-    folder = shared_dir(spark)
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(f"{folder}/checkpoints")
-    return df.checkpoint(eager=True)
-
+from tillroll.session import shared_dir
 
 @contextlib.contextmanager
 def job_label(spark: SparkSession, label: str) -> Iterator[None]:
