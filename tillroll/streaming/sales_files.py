@@ -27,6 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators import business, reports, stage
 from tillroll.plans.models import StageModels
 from tillroll.schemas import RAW_SALES_COLUMNS
+from tillroll.session import stored_once
 from tillroll.sources import landed
 from tillroll.sources.landed import SALES_SOURCE
 from tillroll.sources.raw import RawTables
@@ -95,8 +96,12 @@ class SalesFileOutputs:
 
 
 def batch_outputs(lines: DataFrame) -> dict[str, DataFrame]:
-    """What one micro-batch of landed lines adds to each output table."""
-    records = landed.landed_records(lines)
+    """What one micro-batch of landed lines adds to each output table.
+
+    The batch's records are assembled once and stored; the three outputs read
+    the stored records instead of rebuilding them from the lines each time.
+    """
+    records = stored_once(landed.landed_records(lines))
     valid = landed.parsed_rows(records, SALES_SOURCE).drop("landed_at")
     typed = stage.stg_sales(valid.select(*RAW_SALES_COLUMNS))
     return {
