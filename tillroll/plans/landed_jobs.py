@@ -14,6 +14,7 @@ from tillroll.operators import business, stage
 from tillroll.plans import loads
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RAW_SALES_CHANNELS_COLUMNS, RAW_SALES_COLUMNS
+from tillroll.session import stored_once
 from tillroll.sources import landed
 from tillroll.sources.landed import ARTICLES_SOURCE, CUSTOMERS_SOURCE, LANDED_SOURCES, SALES_SOURCE
 from tillroll.sources.raw import RawTables, read_landed_lines, read_table
@@ -52,9 +53,12 @@ def quarantine_malformed_records_job(spark: SparkSession, data_dir: str) -> Data
 
 
 def load_valid_sales_records_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the well-formed sales records as the raw sales table, the rest to quarantine."""
+    """Write the well-formed sales records as the raw sales table, the rest to quarantine.
+
+    The records are assembled once and stored, and both tables read them.
+    """
     warehouse = Warehouse.for_run(spark, "valid_sales")
-    records = _records(spark, data_dir)
+    records = stored_once(_records(spark, data_dir))
     warehouse.write_table(landed.malformed_records(records, [SALES_SOURCE]), "quarantined_records")
     return warehouse.write_table(loads.valid_rows(records, SALES_SOURCE), "landed_sales")
 
@@ -66,10 +70,11 @@ def load_raw_sources(warehouse: Warehouse, lines: DataFrame, database: str = "ra
     table holds exactly those records, repeats included. Otherwise it is
     FAILED and its table is left empty. Every source is tried; then, if any
     failed, :class:`loads.LoadFailed` is raised with the per-source report.
+    The records are assembled once and stored; every source reads them.
     """
     spark = warehouse.spark
     raw = Warehouse(spark, warehouse.root, database)
-    records = landed.landed_records(lines)
+    records = stored_once(landed.landed_records(lines))
     report = []
     for source in LANDED_SOURCES:
         files, count, malformed = loads.source_summary(lines, records, source)
@@ -120,7 +125,7 @@ def append_sales_batch(warehouse: Warehouse, raw_sales: DataFrame, records: Data
 def append_sales_batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_run(spark, "append_sales")
     return append_sales_batch(
-        warehouse, RawTables.read(spark, data_dir).sales, _records(spark, data_dir)
+        warehouse, RawTables.read(spark, data_dir).sales, stored_once(_records(spark, data_dir))
     )
 
 
