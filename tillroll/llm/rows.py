@@ -36,7 +36,7 @@ def connected_components(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
         larger = scratch.store(both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")))
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         hung = larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
-        following = scratch.store(lowest.union(hung).distinct())
+        following = scratch.store(lowest.union(hung).toDF("a", "b").distinct())
         scratch.drop(current, larger)
         current, before, checksum = following, checksum, _checksum(following)
         if checksum == before:
