@@ -43,6 +43,7 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
+        self.narrow = self.tokenizer.get_vocab_size() <= 1 << 16
         self._clear()
 
     def _clear(self) -> None:
