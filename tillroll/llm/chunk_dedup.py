@@ -23,7 +23,7 @@ LEAST_BYTES, MOST_BYTES = 24, 160
 #: A chunk ends at one in 32 places, on average.
 END_BITS = np.uint32(0xF8000000)
 #: Characters from which repeated chunks in a row are a passage. A passage of 50 words has over 250; up to two chunks at its ends are lost.
-PASSAGE_CHARS = 100
+PASSAGE_CHARS = 120
 GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
 DIGESTS = [(mixed(np.arange(256, dtype=np.uint64) + np.uint64(seed)), np.uint64(base)) for seed, base in ((1 << 20, 0x5851F42D4C957F2D), (1 << 30, 0xD1342543DE82EF95))]
 
