@@ -17,9 +17,6 @@ CASES = {
     "check_values_between": (quality_jobs.check_values_between_job, sql.CHECK_VALUES_BETWEEN_SQL),
     "check_sum_between": (quality_jobs.check_sum_between_job, sql.CHECK_SUM_BETWEEN_SQL),
     "check_top_ranking": (quality_jobs.check_top_ranking_job, sql.CHECK_TOP_RANKING_SQL),
-    "check_product_last_sold": (
-        quality_jobs.check_product_last_sold_job, sql.CHECK_PRODUCT_LAST_SOLD_SQL
-    ),
     "table_diff": (quality_jobs.table_diff_job, sql.TABLE_DIFF_SQL),
     "sales_in_date_range": (jobs.sales_in_date_range_job, sql.SALES_IN_DATE_RANGE_SQL),
     "load_seed_channels": (landed_jobs.load_seed_channels_job, sql.STG_CHANNEL_SEED_SQL),

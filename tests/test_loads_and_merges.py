@@ -9,10 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import rows_of
-from tillroll.operators import business, stage
-from tillroll.plans import landed_jobs, loads
+from tillroll.operators import business, quality, stage
+from tillroll.plans import build, landed_jobs, loads, quality_jobs
 from tillroll.plans.warehouse import Warehouse
-from tillroll.schemas import RAW_CUSTOMERS_COLUMNS, RAW_SALES_COLUMNS
+from tillroll.schemas import RAW_CUSTOMERS_COLUMNS, RAW_SALES_COLUMNS, SALES_FACT_COLUMNS
 from tillroll.sources import csv_files, landed
 from tillroll.sources.raw import RawTables, read_landed_lines
 
@@ -95,6 +95,62 @@ def test_incremental_fact_adds_the_batch(spark, sf01):
     assert rows_of(built) == rows_of(fact)
 
 
+def test_appends_reach_a_fact_stored_in_month_folders(spark, sf01):
+    warehouse = _warehouse(spark, "month_folders")
+    raw = RawTables.read(spark, sf01)
+    records = landed.landed_records(read_landed_lines(spark, sf01))
+    articles = business.bss_articles(stage.stg_articles(raw.articles))
+    channels = business.bss_sales_channels(stage.stg_sales_channels(raw.sales_channels))
+    facts = lambda sales: business.bss_sales(stage.stg_sales(sales), articles, channels)
+    before = build.write_clustered_fact(warehouse, facts(raw.sales))
+    for (file,) in before.select(F.input_file_name()).distinct().collect():
+        dates = [row[0] for row in spark.read.parquet(file).select("sales_date").collect()]
+        assert dates == sorted(dates)
+    expected = rows_of(before) + rows_of(facts(loads.valid_rows(records, landed.SALES_SOURCE).select(*RAW_SALES_COLUMNS)))
+    built = landed_jobs.incremental_sales_fact(warehouse, raw, records)
+    assert built.columns == SALES_FACT_COLUMNS
+    assert rows_of(built) == expected
+
+
+def test_runs_over_two_folders_stay_apart(spark, sf01, sf001):
+    small = landed_jobs.append_sales_batch_job(spark, sf001).count()
+    large = landed_jobs.append_sales_batch_job(spark, sf01).count()
+    assert small < RawTables.read(spark, sf01).sales.count() < large
+
+
+def test_blank_lines_and_unknown_folders_are_reported(spark):
+    # Made-up files: one has a blank line, the other lies in a folder of no source.
+    now = dt.datetime(2020, 9, 1)
+    sale = "2020-09-01,c1,0100011001,1.00,1"
+    lines = spark.createDataFrame(
+        [("landing/sales/a.csv", n, text, now) for n, text in enumerate([",".join(RAW_SALES_COLUMNS), sale, "", sale], 1)]
+        + [("landing/other/b.csv", 1, "x", now), ("landing/other/b.csv", 2, "1", now)],
+        LINE_SCHEMA,
+    )
+    records = landed.landed_records(lines)
+    audit = {row["file_name"]: tuple(row)[1:] for row in loads.load_audit(lines, records).collect()}
+    assert audit == {
+        "landing/sales/a.csv": ("LOAD_FAILED", 3, 0, 1, 1, 3),
+        "landing/other/b.csv": ("LOAD_FAILED", 1, 0, 1, 1, 2),
+    }
+    assert {(row["file_name"], row["line_number"]) for row in landed.malformed_records(records).collect()} == {
+        ("landing/sales/a.csv", 3), ("landing/other/b.csv", 2)
+    }
+
+
+def test_quality_summary_is_stored_before_it_fails(spark):
+    warehouse = _warehouse(spark, "summary")
+    rows = spark.createDataFrame([(1,), (None,)], "n int")
+    checks = [
+        quality.row_check("full", "t", rows.where("n = 5")),
+        quality.row_check("tolerated", "t", rows.where("n is null"), severity="warn"),
+    ]
+    assert {row["status"] for row in quality_jobs.stored_summary(warehouse, checks).collect()} == {"PASS", "WARN"}
+    with pytest.raises(quality.ChecksFailed):
+        quality_jobs.stored_summary(warehouse, [*checks, quality.row_check("empty", "t", rows.where("n is null"))])
+    assert sorted(row["status"] for row in warehouse.read("quality_summary").collect()) == ["FAIL", "PASS", "WARN"]
+
+
 def test_load_raw_sources_reports_and_fails(spark, sf01):
     warehouse = _warehouse(spark, "load_raw")
     with pytest.raises(loads.LoadFailed) as failure:

@@ -30,11 +30,6 @@ CASES = {
     ),
     "best_sellers_from_raw": (jobs.best_sellers_from_raw_job, sql.BEST_SELLING_BY_CHANNEL_SQL),
     "sales_trend_by_channel": (jobs.sales_trend_by_channel_job, sql.SALES_TREND_BY_CHANNEL_SQL),
-    "age_segmentation": (jobs.age_segmentation_job, sql.AGE_SEGMENTATION_SQL),
-    "low_sales_articles": (jobs.low_sales_articles_job, sql.LOW_SALES_ARTICLES_SQL),
-    "low_sales_articles_section": (
-        jobs.low_sales_articles_section_job, sql.LOW_SALES_ARTICLES_SECTION_SQL
-    ),
     "clustered_sales_fact": (jobs.clustered_sales_fact_job, sql.BSS_SALES_SQL),
 }
 

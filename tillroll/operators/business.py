@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import broadcast_if_small
 
 PRODUCT_ATTRIBUTES = [
     ("product_name", "prod_name"),
@@ -75,12 +74,12 @@ def bss_sales(stg_sales: DataFrame, articles: DataFrame, channels: DataFrame) ->
 
     Sales whose article or channel is not in its dimension are dropped (inner
     joins, exact text on the article id). An article listed twice gives two
-    rows per sale. Customers are not joined. Both dimensions are broadcast
-    when their size check passes; otherwise the joins shuffle and adaptive
-    execution splits a skewed article.
+    rows per sale. Customers are not joined. Spark
+    broadcasts the dimensions when they turn out small; otherwise the joins
+    shuffle and adaptive execution splits a skewed article.
     """
-    article_map = broadcast_if_small(article_products(articles))
-    channel_names = broadcast_if_small(channels.select("sales_channel_id", "sales_channel_name"))
+    article_map = article_products(articles)
+    channel_names = channels.select("sales_channel_id", "sales_channel_name")
     joined = (
         stg_sales.join(article_map, stg_sales["article_id"] == article_map["article_reference"])
         .join(channel_names, "sales_channel_id")

@@ -47,7 +47,7 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
 
     Orphans are not deduplicated: an orphan key sold five times gives five rows.
     """
-    parent_keys = parent.select(F.col(field).alias("parent_key")).distinct()
+    parent_keys = parent.select(F.col(field).alias("parent_key"))
     return (
         child.where(F.col(column).isNotNull())
         .join(parent_keys, F.col(column) == F.col("parent_key"), "left_anti")

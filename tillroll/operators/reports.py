@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import exact_percentage
 from tillroll.operators.business import article_products
-from tillroll.operators.joins import broadcast_if_small
 from tillroll.schemas import MONTHLY_KEYS
-from tillroll.session import stored_once
 
 PRODUCT_KEYS = MONTHLY_KEYS + ["product_reference"]
 
@@ -74,8 +72,8 @@ def monthly_sales_from_article_sums(
     every matching article and channel row and summing again gives exactly the
     sums over the fact's rows.
     """
-    article_map = broadcast_if_small(article_products(articles))
-    channel_names = broadcast_if_small(channels.select("sales_channel_id", "sales_channel_name"))
+    article_map = article_products(articles)
+    channel_names = channels.select("sales_channel_id", "sales_channel_name")
     joined = per_article.join(
         article_map, per_article["article_id"] == article_map["article_reference"]
     ).join(channel_names, "sales_channel_id")
@@ -169,15 +167,14 @@ def age_segmentation(
     total top-sale volume, NULL when that total is 0.
 
     The top products (a few per month and channel, more only on tied volumes)
-    are computed and stored first, then broadcast once their stored count is
-    checked, so the fact is filtered where it is read. Top sales are summed per month and customer, and the customer
-    rows are reduced to one row per customer and band with its row count. One
+    are few enough for Spark to broadcast, so the fact is filtered where it is
+    read. Top sales are summed per month and customer, and the customer rows are reduced to one row per customer and band with its row count. One
     aggregate per month and band then gives both the band volumes (weighted
     by the row counts) and the month totals (each customer's volume taken
     once, on its smallest band), so the fact is read once.
     """
     top_sales = sales.join(
-        broadcast_if_small(stored_once(top_products(ranked, top_n))),
+        top_products(ranked, top_n),
         ["sales_year", "sales_month", "product_reference"],
         "left_semi",
     )

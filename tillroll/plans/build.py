@@ -25,11 +25,13 @@ def write_clustered_fact(warehouse: Warehouse, fact: DataFrame, name: str = "bss
     """Store the sales fact in sales_date order, in one folder per year and month.
 
     Range partitioning on the date, with two more columns that split a hot day
-    across tasks, followed by a sort within each partition, stores the rows in
-    date order. Reads of a date range then skip whole month folders and, inside
+    across tasks, followed by a sort by folder and date within each partition,
+    stores the rows of each file in date order. Reads of a date range then skip whole month folders and, inside
     a folder, the Parquet row groups whose date statistics lie outside it.
     """
-    ordered = fact.repartitionByRange(*FACT_LAYOUT_ORDER).sortWithinPartitions(*FACT_LAYOUT_ORDER)
+    ordered = fact.repartitionByRange(*FACT_LAYOUT_ORDER).sortWithinPartitions(
+        "sales_year", "sales_month", *FACT_LAYOUT_ORDER
+    )
     stored = warehouse.write_table(
         ordered, name, description="sales fact ordered by sales_date",
         tags=["visibility:public"], partition_by=["sales_year", "sales_month"],

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import business, stage
 from tillroll.plans import loads
 from tillroll.plans.warehouse import Warehouse
-from tillroll.schemas import RAW_SALES_CHANNELS_COLUMNS, RAW_SALES_COLUMNS
+from tillroll.schemas import RAW_SALES_CHANNELS_COLUMNS, RAW_SALES_COLUMNS, SALES_FACT_COLUMNS
 from tillroll.session import stored_once
 from tillroll.sources import landed
 from tillroll.sources.landed import ARTICLES_SOURCE, CUSTOMERS_SOURCE, LANDED_SOURCES, SALES_SOURCE
@@ -60,10 +60,10 @@ def load_valid_sales_records_job(spark: SparkSession, data_dir: str) -> DataFram
     warehouse = Warehouse.for_run(spark, "valid_sales")
     records = stored_once(_records(spark, data_dir))
     warehouse.write_table(landed.malformed_records(records, [SALES_SOURCE]), "quarantined_records")
-    return warehouse.write_table(loads.valid_rows(records, SALES_SOURCE), "landed_sales")
+    return warehouse.write_table(loads.valid_rows(records, SALES_SOURCE), "raw_sales")
 
 
-def load_raw_sources(warehouse: Warehouse, lines: DataFrame, database: str = "raw") -> DataFrame:
+def load_raw_sources(warehouse: Warehouse, lines: DataFrame, database: str | None = None) -> DataFrame:
     """Replace each raw table by its landed records, one source at a time.
 
     A source whose records all have its declared field count is LOADED and its
@@ -73,7 +73,7 @@ def load_raw_sources(warehouse: Warehouse, lines: DataFrame, database: str = "ra
     The records are assembled once and stored; every source reads them.
     """
     spark = warehouse.spark
-    raw = Warehouse(spark, warehouse.root, database)
+    raw = Warehouse(spark, warehouse.root, database or f"{warehouse.database}_raw")
     records = stored_once(landed.landed_records(lines))
     report = []
     for source in LANDED_SOURCES:
@@ -140,7 +140,7 @@ def upsert_customers(warehouse: Warehouse, customers: DataFrame, records: DataFr
         warehouse.write_table(customers, "bss_customers")
     target = warehouse.read("bss_customers")
     landed_rows = loads.load_strict(records, CUSTOMERS_SOURCE, keep_landed_at=True)
-    newest = loads.newest_versions(landed_rows.drop("file_name"), "customer_id", loads.LANDED_ORDER)
+    newest = loads.newest_versions(landed_rows, "customer_id", loads.LANDED_ORDER).drop("file_name")
     batch = business.bss_customers(stage.stg_customers(newest))
     merged = loads.upsert(target, batch, "customer_reference")
     return warehouse.write_table(merged, "bss_customers")
@@ -165,7 +165,7 @@ def upsert_articles(warehouse: Warehouse, articles: DataFrame, records: DataFram
         warehouse.write_table(articles, "stg_articles")
     target = warehouse.read("stg_articles")
     landed_rows = loads.load_strict(records, ARTICLES_SOURCE, keep_landed_at=True)
-    newest = loads.newest_versions(landed_rows.drop("file_name"), "article_id", loads.LANDED_ORDER)
+    newest = loads.newest_versions(landed_rows, "article_id", loads.LANDED_ORDER).drop("file_name")
     batch = stage.stg_articles(newest)
     merged = loads.upsert(target, batch, "article_id")
     return warehouse.write_table(merged, "stg_articles")
@@ -194,7 +194,7 @@ def incremental_sales_fact(
         )
     batch_sales = loads.valid_rows(records, SALES_SOURCE).select(*RAW_SALES_COLUMNS)
     batch = business.bss_sales(stage.stg_sales(batch_sales), articles, channels)
-    return warehouse.append(batch, "bss_sales")
+    return warehouse.append(batch, "bss_sales").select(*SALES_FACT_COLUMNS)
 
 
 def incremental_sales_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,23 +62,16 @@ def load_audit(lines: DataFrame, records: DataFrame, sources=LANDED_SOURCES) ->
     """One row per landed file: records parsed, loaded and rejected, as a strict loader reports.
 
     A file with any malformed record is LOAD_FAILED and loads nothing; the
-    error limit is 1, since the first error stops the file.
+    error limit is 1, since the first error stops the file. No table takes the
+    files of an unknown folder, so all their records count as errors.
     """
-    counted = None
-    for source in sources:
-        part = landed.source_records(records, source)
-        counted = part if counted is None else counted.unionByName(part)
-    stats = counted.groupBy("file_name").agg(
+    malformed = landed.is_malformed()
+    stats = landed.counted_records(records, sources).groupBy("file_name").agg(
         F.count(F.lit(1)).alias("rows_parsed"),
-        F.count_if(F.col("fields") != F.col("expected_fields")).alias("errors_seen"),
-        F.min(F.when(F.col("fields") != F.col("expected_fields"), F.col("line_number"))).alias(
-            "first_error_line"
-        ),
+        F.count_if(malformed).alias("errors_seen"),
+        F.min(F.when(malformed, F.col("line_number"))).alias("first_error_line"),
     )
-    known = F.lit(False)
-    for source in sources:
-        known = known | F.col("file_name").startswith(source.prefix)
-    files = lines.where(known).select("file_name").distinct()
+    files = lines.select("file_name").distinct()
     audit = files.join(stats, "file_name", "left").select(
         "file_name",
         F.coalesce("rows_parsed", F.lit(0)).alias("rows_parsed"),
@@ -132,4 +125,4 @@ def upsert(target: DataFrame, batch: DataFrame, key: str) -> DataFrame:
 
 
 # Order of landed versions of one key: the latest file arrival, then the latest line.
-LANDED_ORDER = ["landed_at", "line_number"]
+LANDED_ORDER = ["landed_at", "line_number", "file_name"]

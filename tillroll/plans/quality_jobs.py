@@ -122,9 +122,24 @@ def _built(spark: SparkSession, data_dir: str, name: str) -> BuiltTables:
 
 
 def quality_summary_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the default suite on freshly built tables and return the per-check summary."""
-    return quality.run_checks(spark, default_checks(_built(spark, data_dir, "quality")),
-                              raise_on_failure=False)
+    """Run the default suite on freshly built tables; see :func:`stored_summary`."""
+    warehouse = Warehouse.for_run(spark, "quality")
+    checks = default_checks(build_tables(warehouse, RawTables.read(spark, data_dir)))
+    return stored_summary(warehouse, checks)
+
+
+def stored_summary(warehouse: Warehouse, checks: list[quality.Check]) -> DataFrame:
+    """Run all checks and store their summary; then raise if any has status FAIL.
+
+    The stored table stays readable after :class:`quality.ChecksFailed`, whose
+    ``summary`` holds it, so a pipeline stops and its report survives.
+    """
+    found = quality.run_checks(warehouse.spark, checks, raise_on_failure=False)
+    summary = warehouse.write_table(found, "quality_summary")
+    failed = [row["check_name"] for row in summary.where("status = 'FAIL'").orderBy("check_name").collect()]
+    if failed:
+        raise quality.ChecksFailed(f"{len(failed)} checks failed: {', '.join(failed)}", summary)
+    return summary
 
 
 def sales_fact_checks_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -136,7 +151,7 @@ def store_failures_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_run(spark, "store_failures")
     checks = default_checks(build_tables(warehouse, RawTables.read(spark, data_dir)))
     summary = quality.run_checks(spark, checks, raise_on_failure=False)
-    audit = Warehouse(spark, warehouse.root, "audit")
+    audit = Warehouse(spark, warehouse.root, f"{warehouse.database}_audit")
     return store_failures(spark, audit, checks, summary)
 
 

@@ -45,8 +45,9 @@ class Warehouse:
 
     @classmethod
     def for_run(cls, spark: SparkSession, name: str = "run", database: str = "retail") -> "Warehouse":
-        """A new, empty warehouse in the shared folder, for one run of a job."""
-        return cls(spark, f"{shared_dir(spark)}/tillroll/{name}-{uuid.uuid4().hex[:12]}", database)
+        """A new, empty warehouse for one run of a job: a folder and a database of its own."""
+        run = uuid.uuid4().hex[:12]
+        return cls(spark, f"{shared_dir(spark)}/tillroll/{name}-{run}", f"{database}_{run}")
 
     def qualified(self, name: str) -> str:
         return f"`{self.database}`.`{name}`"
@@ -100,13 +101,14 @@ class Warehouse:
         return self.read(name).select(*df.columns)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
-        """Append rows to a table, creating it on the first call."""
+        """Append rows to a table, creating it on the first call.
+
+        Rows go to the table's own partition folders, and new ones are registered.
+        """
         if not self.exists(name):
             return self.write_table(df, name)
-        path = self.location(name)
         with job_label(self.spark, name):
-            df.select(*self.read(name).columns).write.mode("append").parquet(path)
-        self.spark.catalog.refreshTable(f"{self.database}.{name}")
+            df.select(*self.read(name).columns).write.insertInto(self.qualified(name))
         return self.read(name)
 
     def publish_view(self, df: DataFrame, name: str) -> DataFrame:

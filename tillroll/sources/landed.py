@@ -20,6 +20,7 @@ line break, so records are rebuilt before they are parsed:
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -62,8 +63,8 @@ def landed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
     """One row per CSV data record of every landed file.
 
     Columns: file_name, line_number (where the record starts), record (its
-    lines joined by LF) and landed_at. Header records (line 1) are dropped, and
-    so are blank records, which hold no field.
+    lines joined by LF) and landed_at. Header records (line 1) are dropped. A
+    blank line is a record with one empty field.
     """
     block_window = Window.partitionBy("file_name").orderBy("block")
     earlier_blocks = block_window.rowsBetween(Window.unboundedPreceding, -1)
@@ -118,7 +119,7 @@ def landed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
         ).alias("record"),
         F.max("landed_at").alias("landed_at"),
     )
-    return records.where((F.col("record_line") > 1) & (F.col("record") != "")).select(
+    return records.where("record_line > 1").select(
         "file_name", F.col("record_line").alias("line_number"), "record", "landed_at"
     )
 
@@ -164,13 +165,28 @@ def parsed_rows(records: DataFrame, source: LandedSource) -> DataFrame:
     )
 
 
-def malformed_records(records: DataFrame, sources=LANDED_SOURCES) -> DataFrame:
-    """Records whose field count differs from their source's column count."""
-    per_source = None
-    for source in sources:
-        bad = source_records(records, source).where(F.col("fields") != F.col("expected_fields"))
-        per_source = bad if per_source is None else per_source.unionByName(bad)
-    return per_source.select(
+def counted_records(records: DataFrame, sources: Sequence[LandedSource] = LANDED_SOURCES) -> DataFrame:
+    """All records with their field count and the one that their source expects; NULL for files of no source."""
+    expected = F.coalesce(*(
+        F.when(F.col("file_name").startswith(source.prefix), F.lit(source.expected_fields)) for source in sources
+    ))
+    return records.withColumns({"fields": field_count(F.col("record")), "expected_fields": expected})
+
+
+def is_malformed() -> Column:
+    """Whether a counted record has another number of fields than expected, or belongs to no source."""
+    return ~F.col("fields").eqNullSafe(F.col("expected_fields"))
+
+
+def malformed_records(records: DataFrame, sources: Sequence[LandedSource] | None = None) -> DataFrame:
+    """Records that cannot be loaded: of the given sources, or of all files.
+
+    Without ``sources``, records of files that belong to no source are included.
+    """
+    counted = counted_records(records, sources or LANDED_SOURCES)
+    if sources:
+        counted = counted.where(F.col("expected_fields").isNotNull())
+    return counted.where(is_malformed()).select(
         "file_name", "line_number", "record", F.col("fields").cast("int").alias("fields"),
         F.col("expected_fields").cast("int").alias("expected_fields"),
     )
