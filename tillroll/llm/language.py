@@ -26,7 +26,7 @@ TRAINING_DOCUMENTS = 4_000
 #: Languages that a model can tell apart; the ones with most documents.
 MOST_LANGUAGES = 500
 #: Most frequent words and n-grams that a model keeps, over all languages.
-MOST_ENTRIES = 200_000
+MOST_ENTRIES = 50_000
 #: Unseen words whose scores a worker remembers.
 REMEMBERED = 1_000_000
 SMOOTHING = 0.5
@@ -89,10 +89,12 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = TRAINING_DO
     frequency = totals.pivot(index="size", columns="lang", values="n").reindex(columns=languages).fillna(0) if len(totals) else pd.DataFrame()
     tables = []
     for condition in ("size = 0", "size > 0"):
-        top = counts.where(condition).orderBy(F.desc("total"), "size", "term").limit(entries).collect()
-        seen = np.array([[row["counts"].get(lang, 0) for lang in languages] for row in top]).reshape(len(top), len(languages))
-        all_terms = frequency.loc[[row["size"] for row in top]].to_numpy() if top else seen
-        tables.append(({row["term"]: i for i, row in enumerate(top)}, np.log((seen + SMOOTHING) / (all_terms + SMOOTHING * max(len(top), 1)))))
+        by_language = [F.coalesce(F.element_at("counts", F.lit(lang)), F.lit(0)).cast("long").alias(f"count_{i}") for i, lang in enumerate(languages)]
+        top = counts.where(condition).orderBy(F.desc("total"), "size", "term").limit(entries).select("term", "size", *by_language).toArrow()
+        seen = np.column_stack([np.empty((len(top), 0)), *(column.to_numpy() for column in top.columns[2:])])
+        all_terms = frequency.loc[top["size"].to_numpy()].to_numpy() if len(top) else seen
+        index = {term: i for i, term in enumerate(top["term"].to_pylist())}
+        tables.append((index, np.log((seen + SMOOTHING) / (all_terms + SMOOTHING * max(len(top), 1)))))
     counts.unpersist()
     return LanguageModel(languages, *tables[0], *tables[1])
 
