@@ -19,6 +19,8 @@ CASES = {
     "check_top_ranking": (quality_jobs.check_top_ranking_job, sql.CHECK_TOP_RANKING_SQL),
     "table_diff": (quality_jobs.table_diff_job, sql.TABLE_DIFF_SQL),
     "sales_in_date_range": (jobs.sales_in_date_range_job, sql.SALES_IN_DATE_RANGE_SQL),
+    "sales_fact_rejects": (jobs.sales_fact_rejects_job, sql.SALES_FACT_REJECTS_SQL),
+    "monthly_sales_by_channel_since": (jobs.monthly_sales_by_channel_since_job, sql.MONTHLY_SALES_SINCE_SQL),
     "load_seed_channels": (landed_jobs.load_seed_channels_job, sql.STG_CHANNEL_SEED_SQL),
 }
 

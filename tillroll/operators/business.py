@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions import to_whole_number
+from tillroll.operators.stage import UNKNOWN_CUSTOMER
 
 PRODUCT_ATTRIBUTES = [
     ("product_name", "prod_name"),
@@ -97,6 +99,26 @@ def bss_sales(stg_sales: DataFrame, articles: DataFrame, channels: DataFrame) ->
     )
 
 
+def sales_fact_rejects(raw_sales: DataFrame, article_ids: DataFrame, channel_ids: DataFrame) -> DataFrame:
+    """Raw sales that reach no row of the fact, unchanged, with the first ``reason`` that applies.
+
+    ``customer``: none, or the placeholder. ``article``: not in the catalogue
+    by exact text. ``channel``: none, or not in the channel list.
+    ``article_ids`` (``known_article``) and ``channel_ids`` (``known_channel``)
+    hold each id once, so a sale is listed once.
+    """
+    no_customer = F.col("customer_id").isNull() | (F.col("customer_id") == F.lit(UNKNOWN_CUSTOMER))
+    matched = raw_sales.join(article_ids, F.col("article_id") == F.col("known_article"), "left").join(
+        channel_ids, to_whole_number("sales_channel_id") == F.col("known_channel"), "left"
+    )
+    reason = (
+        F.when(no_customer, F.lit("customer"))
+        .when(F.col("known_article").isNull(), F.lit("article"))
+        .when(F.col("known_channel").isNull(), F.lit("channel"))
+    )
+    return matched.select(*raw_sales.columns, reason.alias("reason")).where("reason is not null")
+
+
 def last_sale_by_article(stg_sales: DataFrame) -> DataFrame:
     """One row per sold article id: its latest sale day and whether a sale is undated.
 

@@ -151,13 +151,17 @@ def table_diff(a: DataFrame, b: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Check:
-    """One check of a suite: its violations and a one-row frame with their count."""
+    """One check of a suite: its violations, and a one-row frame whose column ``counted_as`` counts them.
+
+    Checks may share that frame; it is then computed once for all of them.
+    """
 
     name: str
     table_name: str
     violations: DataFrame
     failures: DataFrame
     severity: str = "error"
+    counted_as: str = "failures"
 
 
 def row_check(name: str, table_name: str, violations: DataFrame, severity: str = "error") -> Check:
@@ -182,7 +186,7 @@ def not_null_all(
     counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in columns])
     return [
         Check(f"not_null_{table_name}_{c}", table_name, check_not_null(df, c),
-              counts.select(F.col(c).alias("failures")), "warn" if c in warn else "error")
+              counts, "warn" if c in warn else "error", counted_as=c)
         for c in columns
     ]
 
@@ -222,9 +226,15 @@ class ChecksFailed(RuntimeError):
 
 def failure_counts(checks: Sequence[Check]) -> dict[str, int]:
     """Failure count of every check, computed by one Spark job over a union of counts."""
+    sharing: dict[int, list[Check]] = {}
+    for check in checks:
+        sharing.setdefault(id(check.failures), []).append(check)
     frames = [
-        c.failures.select(F.lit(c.name).alias("check_name"), F.col("failures").cast("bigint"))
-        for c in checks
+        group[0].failures.select(F.inline(F.array(*(
+            F.struct(F.lit(c.name).alias("check_name"), F.col(c.counted_as).cast("bigint").alias("failures"))
+            for c in group
+        ))))
+        for group in sharing.values()
     ]
     rows = reduce(DataFrame.unionByName, frames).collect()
     return {row["check_name"]: row["failures"] for row in rows}

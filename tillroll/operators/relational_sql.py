@@ -250,3 +250,18 @@ SALES_IN_DATE_RANGE_SQL = _with(
 )
 PREVIEW_ARTICLES_SQL = "SELECT * FROM raw_articles ORDER BY article_id LIMIT 50"
 STG_CHANNEL_SEED_SQL = "SELECT sales_channel_id, description FROM raw_sales_channels"
+
+# Sales without a fact row: each reason looks at the sales that the earlier ones left.
+SALES_FACT_REJECTS_SQL = f"""
+SELECT *, 'customer' AS reason FROM raw_sales WHERE customer_id IS NULL OR customer_id = 'unknown'
+UNION ALL
+SELECT *, 'article' FROM raw_sales
+WHERE customer_id <> 'unknown' AND article_id NOT IN (SELECT article_id FROM raw_articles)
+UNION ALL
+SELECT *, 'channel' FROM raw_sales
+WHERE customer_id <> 'unknown' AND article_id IN (SELECT article_id FROM raw_articles)
+    AND coalesce({_whole('sales_channel_id')} NOT IN (SELECT {_whole('sales_channel_id')} FROM raw_sales_channels), true)
+"""
+MONTHLY_SALES_SINCE_SQL = _with(
+    REPORT_CTES, "SELECT * FROM monthly_sales_by_channel WHERE make_date(sales_year, sales_month, 1) >= DATE '2020-07-01'"
+)

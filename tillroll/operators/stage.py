@@ -7,6 +7,8 @@ identical rows are separate sales.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,11 +18,12 @@ from tillroll.functions import strip, to_flag, to_price, to_sale_date, to_whole_
 UNKNOWN_CUSTOMER = "unknown"
 
 
-def stg_articles(raw_articles: DataFrame) -> DataFrame:
+def stg_articles(raw_articles: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Catalogue rows with text stripped and the six ``*_no`` codes as integers.
 
     ``detail_desc`` moves to fourth place. Colour and index codes and the two
-    perceived colour ids stay text (``'09'``, ``'A'``).
+    perceived colour ids stay text (``'09'``, ``'A'``). Columns named in ``keep``
+    follow unchanged.
     """
     a = F.col
     return raw_articles.select(
@@ -49,6 +52,7 @@ def stg_articles(raw_articles: DataFrame) -> DataFrame:
         strip("section_name").alias("section_name"),
         to_whole_number("garment_group_no").alias("garment_group_no"),
         strip("garment_group_name").alias("garment_group_name"),
+        *keep,
     )
 
 

@@ -56,6 +56,12 @@ def sales_in_date_range(
     )
 
 
+def sales_of_months_since(fact: DataFrame, day: str | dt.date) -> DataFrame:
+    """Fact rows of the month that holds ``day`` and of all later months; earlier month folders are skipped."""
+    first = dt.date.fromisoformat(str(day))
+    return fact.where(F.col("sales_year") * 12 + F.col("sales_month") >= first.year * 12 + first.month)
+
+
 def row_counts(frames: dict[str, DataFrame]) -> dict[str, int]:
     """Row count of every DataFrame, computed by one Spark job over a union of counts.
 

@@ -15,6 +15,7 @@ from tillroll.operators import business, reports, stage
 from tillroll.plans import build
 from tillroll.plans.models import BusinessModels, ReportSettings, StageModels
 from tillroll.plans.warehouse import Warehouse
+from tillroll.scratch import ScratchTables
 from tillroll.sources.raw import RawTables
 
 DEFAULTS = ReportSettings()
@@ -23,6 +24,9 @@ DEFAULTS = ReportSettings()
 DATE_RANGE_START = "2019-12-01"
 DATE_RANGE_END = "2020-03-01"
 
+# A day in the first month that the refreshed monthly report covers.
+OPEN_MONTHS_FROM = "2020-07-15"
+
 # Catalogue section of the published section-filtered low sales report.
 LOW_SALES_SECTION = "Womens Casual"
 
@@ -107,12 +111,37 @@ def sales_in_date_range_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return build.sales_in_date_range(fact, DATE_RANGE_START, DATE_RANGE_END)
 
 
+def sales_fact_rejects_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw sale missing from the fact, with the reason.
+
+    The known ids are stored first, so that Spark can split a hot article in
+    the join when it doesn't broadcast them.
+    """
+    raw, scratch = _raw(spark, data_dir), ScratchTables(spark)
+    channels = stage.stg_sales_channels(raw.sales_channels)
+    return business.sales_fact_rejects(
+        raw.sales,
+        scratch.store(raw.articles.select(F.col("article_id").alias("known_article")).distinct()),
+        scratch.store(channels.select(F.col("sales_channel_id").alias("known_channel")).distinct()),
+    )
+
+
 # Reports.
 
 def monthly_sales_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).monthly_sales()
 
 
+def monthly_sales_by_channel_since_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The monthly sales from one month on, read from the date-ordered fact.
+
+    Products take their names from the whole sales history.
+    """
+    models = _models(spark, data_dir)
+    fact = build.write_clustered_fact(Warehouse.for_run(spark, "monthly_sales_since"), models.sales)
+    return reports.monthly_sales_by_channel(build.sales_of_months_since(fact, OPEN_MONTHS_FROM), models.products)
+
+
 def ranked_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return _models(spark, data_dir).ranked_products("dense_rank")
 

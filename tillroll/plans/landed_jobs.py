@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import business, stage
+from tillroll.operators import business, history, stage
 from tillroll.plans import loads
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RAW_SALES_CHANNELS_COLUMNS, RAW_SALES_COLUMNS, SALES_FACT_COLUMNS
 from tillroll.session import stored_once
 from tillroll.sources import landed
 from tillroll.sources.landed import ARTICLES_SOURCE, CUSTOMERS_SOURCE, LANDED_SOURCES, SALES_SOURCE
-from tillroll.sources.raw import RawTables, read_landed_lines, read_table
+from tillroll.sources.raw import RawTables, read_landed_lines, read_relanded_lines, read_table
 
 
 def _records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -177,6 +177,29 @@ def upsert_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return upsert_articles(warehouse, stage.stg_articles(raw.articles), _records(spark, data_dir))
 
 
+def article_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every version of each article as a table: the catalogue's, then those of both landings.
+
+    Of several records of an article in one arrival, the last line counts.
+    Fails on the first malformed article record.
+    """
+    warehouse = Warehouse.for_run(spark, "article_history")
+    landings = [
+        loads.load_strict(landed.landed_records(lines.where(F.col("file_name").startswith(ARTICLES_SOURCE.prefix))),
+                          ARTICLES_SOURCE, keep_landed_at=True)
+        for lines in (read_landed_lines(spark, data_dir), read_relanded_lines(spark, data_dir))
+    ]
+    newest = landings[0].unionByName(landings[1]).groupBy("article_id", "landed_at").agg(
+        F.max_by(F.struct(*ARTICLES_SOURCE.columns[1:]), F.struct("line_number", "file_name")).alias("row")
+    )
+    deliveries = stage.stg_articles(newest.select("article_id", "landed_at", "row.*"), keep=["landed_at"])
+    catalogue = stage.stg_articles(RawTables.read(spark, data_dir).articles)
+    return warehouse.write_table(
+        history.article_history(catalogue, deliveries), "article_history",
+        description="versions of each catalogue article and when they were valid",
+    )
+
+
 def incremental_sales_fact(
     warehouse: Warehouse, raw: RawTables, records: DataFrame
 ) -> DataFrame:

@@ -9,14 +9,16 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tillroll.operators import quality, reports
 from tillroll.plans.build import publish_stage, write_clustered_fact
 from tillroll.plans.models import BusinessModels, ReportSettings, StageModels
 from tillroll.plans.warehouse import Warehouse
 from tillroll.operators.business import bss_sales
-from tillroll.schemas import SALES_FACT_COLUMNS
+from tillroll.operators.stage import UNKNOWN_CUSTOMER
+from tillroll.schemas import RAW_SALES_COLUMNS, SALES_FACT_COLUMNS
 from tillroll.sources.raw import RawTables
 
 DEFAULTS = ReportSettings()
@@ -33,15 +35,15 @@ ACCEPTED_CHANNELS = (1, 2)
 
 @dataclass(frozen=True)
 class BuiltTables:
-    """The stored business tables and best sellers report that the checks read."""
+    """The stored business tables and best sellers report that the checks read; a build adds the last two later."""
 
     stg_articles: DataFrame
     articles: DataFrame
     products: DataFrame
     customers: DataFrame
     sales_channels: DataFrame
-    sales: DataFrame
-    best_selling: DataFrame
+    sales: DataFrame | None = None
+    best_selling: DataFrame | None = None
 
 
 def build_tables(warehouse: Warehouse, raw: RawTables, settings: ReportSettings = DEFAULTS) -> BuiltTables:
@@ -74,9 +76,9 @@ def sales_fact_checks(t: BuiltTables) -> list[quality.Check]:
     return checks
 
 
-def default_checks(t: BuiltTables, settings: ReportSettings = DEFAULTS) -> list[quality.Check]:
-    """The default suite: 37 checks over the dimensions, the fact and two business rules."""
-    checks = [
+def dimension_checks(t: BuiltTables) -> list[quality.Check]:
+    """Keys, accepted values and relationships of the four dimensions."""
+    return [
         *quality.not_null_all("bss_articles", t.articles, ["article_reference"]),
         quality.unique("bss_articles", t.articles, "article_reference"),
         *quality.not_null_all("bss_articles", t.articles, ["product_reference"]),
@@ -91,13 +93,54 @@ def default_checks(t: BuiltTables, settings: ReportSettings = DEFAULTS) -> list[
                               ["sales_channel_id", "sales_channel_name"]),
         quality.accepted_values("bss_sales_channels", t.sales_channels, "sales_channel_id",
                                 list(ACCEPTED_CHANNELS)),
-        *sales_fact_checks(t),
-        quality.row_check("check_product_last_sold", "bss_products",
-                          quality.check_product_last_sold(t.products, t.stg_articles, t.sales)),
-        quality.row_check("check_top_ranking", "best_selling_by_channel",
-                          quality.check_top_ranking(t.best_selling, settings.top_sales_ranking)),
     ]
-    return checks
+
+
+def last_sold_check(t: BuiltTables) -> quality.Check:
+    return quality.row_check("check_product_last_sold", "bss_products",
+                             quality.check_product_last_sold(t.products, t.stg_articles, t.sales))
+
+
+def top_ranking_check(t: BuiltTables, settings: ReportSettings = DEFAULTS) -> quality.Check:
+    return quality.row_check("check_top_ranking", "best_selling_by_channel",
+                             quality.check_top_ranking(t.best_selling, settings.top_sales_ranking))
+
+
+def default_checks(t: BuiltTables, settings: ReportSettings = DEFAULTS) -> list[quality.Check]:
+    """The default suite: 37 checks over the dimensions, the fact and two business rules."""
+    return [*dimension_checks(t), *sales_fact_checks(t), last_sold_check(t), top_ranking_check(t, settings)]
+
+
+def raw_source_checks(raw: RawTables) -> list[quality.Check]:
+    """Checks of the four raw tables as they landed, all values as text."""
+    buyers = raw.sales.where(F.col("customer_id") != UNKNOWN_CUSTOMER)
+    return [
+        *quality.not_null_all("raw_articles", raw.articles, ["article_id", "product_code"]),
+        quality.unique("raw_articles", raw.articles, "article_id"),
+        *quality.not_null_all("raw_customers", raw.customers, ["customer_id", "age"], warn=["age"]),
+        quality.unique("raw_customers", raw.customers, "customer_id"),
+        *quality.not_null_all("raw_sales_channels", raw.sales_channels, ["sales_channel_id", "description"]),
+        quality.unique("raw_sales_channels", raw.sales_channels, "sales_channel_id"),
+        quality.accepted_values("raw_sales_channels", raw.sales_channels, "sales_channel_id",
+                                [str(channel) for channel in ACCEPTED_CHANNELS]),
+        *(quality.column_exists("raw_sales", raw.sales, column) for column in RAW_SALES_COLUMNS),
+        *quality.not_null_all("raw_sales", raw.sales, RAW_SALES_COLUMNS),
+        quality.relationships("raw_sales", buyers, "customer_id", raw.customers, "customer_id"),
+        quality.relationships("raw_sales", raw.sales, "article_id", raw.articles, "article_id"),
+        quality.relationships("raw_sales", raw.sales, "sales_channel_id", raw.sales_channels, "sales_channel_id"),
+    ]
+
+
+def quality_summary_by_source_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check every raw table before any model is built.
+
+    A source is ``released`` to the models when none of its checks fails.
+    """
+    found = quality.run_checks(spark, raw_source_checks(RawTables.read(spark, data_dir)), raise_on_failure=False)
+    released = F.count_if(F.col("status") == "FAIL").over(Window.partitionBy("table_name")) == 0
+    return found.select(
+        F.col("table_name").alias("source_table"), "check_name", "failures", "severity", "status", released.alias("released")
+    )
 
 
 def store_failures(

@@ -87,18 +87,31 @@ class Warehouse:
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
+        self._register(name, path, description, tags, partitioned=bool(partition_by))
+        return self.read(name).select(*df.columns)
+
+    def _register(
+        self, name: str, path: str, description: str | None, tags: Sequence[str], partitioned: bool
+    ) -> None:
         self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
         self.spark.catalog.createTable(
             f"{self.database}.{name}", path=path, source="parquet",
             description=description or "",
         )
-        if partition_by:
+        if partitioned:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         if tags:
             self.spark.sql(
                 f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('tags' = '{','.join(tags)}')"
             )
-        return self.read(name).select(*df.columns)
+
+    def adopt(
+        self, source: Warehouse, name: str, *, description: str | None = None, tags: Sequence[str] = ()
+    ) -> DataFrame:
+        """Publish the current version of another warehouse's table here, without copying its rows."""
+        columns = self.spark.catalog.listColumns(f"{source.database}.{name}")
+        self._register(name, source.location(name), description, tags, any(c.isPartition for c in columns))
+        return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows to a table, creating it on the first call.

@@ -48,6 +48,13 @@ class RawTables:
 
 def read_landed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of newly landed CSV files: file_name, line_number, line, landed_at."""
-    return read_table(spark, data_dir, "landed_lines").select(
-        "file_name", "line_number", "line", "landed_at"
-    )
+    return _read_lines(spark, data_dir, "landed_lines")
+
+
+def read_relanded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines of files that landed a second time, in the same columns."""
+    return _read_lines(spark, data_dir, "relanded_lines")
+
+
+def _read_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    return read_table(spark, data_dir, name).select("file_name", "line_number", "line", "landed_at")
