@@ -11,6 +11,7 @@ never merges different texts.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -104,6 +105,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 CHUNKS = "row_id long, leader long, chunk long, after long, text binary"
 PRINTS = "row_id long, bytes long, first long, second long"
+FINGERPRINT = ["bytes", "first", "second"]
 
 
 def fingerprints(texts: DataFrame, primes: tuple[int, ...] = PRIMES, huge_chars: int = HUGE_CHARS) -> DataFrame:
@@ -146,17 +148,30 @@ def find_copies(
     open_rows = scratch.store(prints.join(ids, "row_id"))
     settled = []
     while True:
-        order = F.struct(F.col("id").isNull().alias("last"), "id", "row_id")
-        groups = open_rows.groupBy("bytes", "first", "second").agg(F.min(order).alias("top"), F.count("*").alias("size"))
-        repeated = groups.where("size > 1").select("bytes", "first", "second", F.col("top.row_id").alias("leader"))
-        members = scratch.store(open_rows.where("bytes > 0").join(repeated, ["bytes", "first", "second"]).select("row_id", "leader"))
+        repeated = _repeated(open_rows, scratch)
+        members = scratch.store(
+            open_rows.where("bytes > 0").join(broadcast_if_few(repeated), FINGERPRINT).select("row_id", "leader")
+        )
         others = scratch.store(_differing(rows, text, members))
         if others.isEmpty():
-            settled.append(open_rows)
+            settled.append(_with_leaders(open_rows, repeated))
             break
-        settled.append(scratch.store(open_rows.join(others, "row_id", "left_anti")))
+        same = scratch.store(open_rows.join(others, "row_id", "left_anti"))
+        settled.append(_with_leaders(same, _repeated(same, scratch)))
         open_rows = scratch.store(open_rows.join(others, "row_id", "left_semi"))
-    return _with_leaders(settled)
+    return reduce(DataFrame.union, settled)
+
+
+def _repeated(prints: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """Each fingerprint of several rows, with the row that leads them, its id and their number.
+
+    The stored table lets Spark split a group of very many copies when it joins them.
+    """
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "row_id")
+    groups = prints.groupBy(*FINGERPRINT).agg(F.min(order).alias("top"), F.count("*").alias("group_size"))
+    return scratch.store(groups.where("group_size > 1").select(
+        *FINGERPRINT, F.col("top.row_id").alias("leader"), F.col("top.id").alias("keep_id"), "group_size"
+    ))
 
 
 def _differing(rows: DataFrame, text: F.Column, members: DataFrame) -> DataFrame:
@@ -176,16 +191,14 @@ def _differing(rows: DataFrame, text: F.Column, members: DataFrame) -> DataFrame
     )
 
 
-def _with_leaders(settled: list[DataFrame]) -> DataFrame:
-    result = None
-    for part in settled:
-        order = F.struct(F.col("id").isNull().alias("last"), "id", "row_id")
-        groups = part.groupBy("bytes", "first", "second").agg(F.min(order).alias("top"), F.count("*").alias("group_size"))
-        found = part.join(groups, ["bytes", "first", "second"]).select(
-            "row_id", "id", F.col("top.row_id").alias("leader"), F.col("top.id").alias("keep_id"), "group_size"
-        )
-        result = found if result is None else result.union(found)
-    return result
+def _with_leaders(prints: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Every row with its leader; a row with a fingerprint of its own leads itself."""
+    alone = F.col("leader").isNull()
+    return prints.join(broadcast_if_few(repeated), FINGERPRINT, "left").select(
+        "row_id", "id", F.coalesce("leader", "row_id").alias("leader"),
+        F.when(alone, F.col("id")).otherwise(F.col("keep_id")).alias("keep_id"),
+        F.coalesce("group_size", F.lit(1)).alias("group_size"),
+    )
 
 
 def drop_copies(documents: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
