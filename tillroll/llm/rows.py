@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.scratch import ScratchTables
+from tillroll.scratch import ScratchTables, broadcast_if_few
 
 #: Nodes that a task joins in memory at a time.
 LOCAL_NODES = 1_000_000
@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
     ones, under the smallest neighbour, and ends with stars built within each
     partition. Passes go on until only stars are left, which takes a number of
     them in the order of the logarithm of the longest chain. Minima combine
-    before the shuffle, so a node with very many links is no bottleneck.
+    before the shuffle and are stored, so Spark can split a node with very many
+    links in the join.
     Nodes without links are not listed.
     """
     stars = lambda links: scratch.store(links.mapInArrow(_local_stars, "a long, b long"))
@@ -41,12 +42,12 @@ def connected_components(edges: DataFrame, scratch: ScratchTables) -> DataFrame:
         if loose.where("hangs > 1 or hangs = 1 and holds = 1").isEmpty():
             break
         both = current.union(current.select("b", "a"))
-        lowest = both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low"))
-        larger = both.join(lowest, "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
+        roots = scratch.store(both.groupBy("a").agg(F.min("b").alias("low")).select("a", F.least("a", "low").alias("low")))
+        larger = both.join(broadcast_if_few(roots), "a").where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b"))
         lowest = larger.groupBy("a").agg(F.min("b").alias("low"))
         hung = larger.join(lowest, "a").where("b <> low").select(F.col("b").alias("a"), F.col("low").alias("b"))
         following = stars(lowest.union(hung).toDF("a", "b"))
-        scratch.drop(current)
+        scratch.drop(current, roots)
         current = following
     roots = current.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return current.select(F.col("a").alias("node"), F.col("b").alias("component")).union(roots)
