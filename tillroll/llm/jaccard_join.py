@@ -271,5 +271,5 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     scratch = ScratchTables(spark)
     rows = numbered(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), scratch)
     groups = scratch.store(similar_groups(rows, "text", 3, 90, scratch).join(rows.select("row_id", "row.doc_id"), "row_id"))
-    smallest = groups.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return groups.join(smallest, "component").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+    smallest = scratch.store(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")))
+    return groups.join(broadcast_if_few(smallest), "component").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
