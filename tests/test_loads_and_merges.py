@@ -185,3 +185,14 @@ def test_csv_shards_load_as_one_table_and_bad_rows_fail(spark, sf01):
         handle.write(",".join(RAW_SALES_COLUMNS) + "\n2020-01-01,c,0001,1.0,1\n2020-01-02,c,0001\n")
     with pytest.raises(Exception):
         csv_files.read_raw(spark, bad, "sales_", RAW_SALES_COLUMNS).collect()
+
+
+def test_replaced_table_is_never_missing(spark, monkeypatch):
+    warehouse = _warehouse(spark, "swap")
+    warehouse.write_table(spark.range(3), "numbers")
+    statements, run = [], type(spark).sql
+    monkeypatch.setattr(type(spark), "sql", lambda self, query, *a, **k: statements.append(query) or run(self, query, *a, **k))
+    warehouse.write_table(spark.range(5), "numbers", description="five numbers")
+    assert warehouse.read("numbers").count() == 5
+    assert not any(query.startswith("DROP") for query in statements)
+    assert spark.catalog.getTable("test_swap.numbers").description == "five numbers"

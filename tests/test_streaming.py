@@ -64,20 +64,25 @@ def test_replayed_batch_is_written_once(spark):
     assert sales_files.ingested_sales(spark, outputs.root).count() == 2
 
 
-def test_live_monthly_sales_equal_a_rebuild_with_the_landed_rows(spark, sf01):
+def test_stored_monthly_sales_change_with_each_file(spark, sf01):
     run = tempfile.mkdtemp(prefix="live-")
     landing, output, checkpoint = f"{run}/landing", f"{run}/output", f"{run}/checkpoint"
     raw = RawTables.read(spark, sf01)
     article = raw.articles.first()["article_id"]
-    rows = _file("landing/sales/s9.csv", 20, [f"2020-09-20,c1,{article},3.10,1",
-                                             f"2019-01-02,c2,{article},1.00,2"])
-    _land(spark, landing, 0, rows)
-    sales_files.start_sales_file_ingest(spark, landing, output, checkpoint).awaitTermination()
-    live = sales_files.live_monthly_sales(spark, output, raw)
-    extra = spark.createDataFrame(
-        [("2020-09-20", "c1", article, "3.10", "1"), ("2019-01-02", "c2", article, "1.00", "2")],
-        ",".join(f"{c} string" for c in RAW_SALES_COLUMNS),
-    )
-    combined = RawTables(raw.sales.unionByName(extra), raw.articles, raw.customers, raw.sales_channels)
-    rebuilt = BusinessModels.from_raw(combined)
-    assert rows_of(live) == rows_of(reports.monthly_sales_by_channel(rebuilt.sales, rebuilt.products))
+    # Made-up sales; the second file brings a late one for an old month.
+    landed_sales = [("2020-09-20", "c1", article, "3.10", "1"), ("2019-01-02", "c2", article, "1.00", "2")]
+    sales = raw.sales
+    for index, sale in enumerate(landed_sales):
+        _land(spark, landing, index, _file(f"landing/sales/s{index}.csv", 20 + index, [",".join(sale)]))
+        sales_files.start_sales_file_ingest(spark, landing, output, checkpoint, raw=raw).awaitTermination()
+        sales = sales.unionByName(spark.createDataFrame([sale], ",".join(f"{c} string" for c in RAW_SALES_COLUMNS)))
+        rebuilt = BusinessModels.from_raw(RawTables(sales, raw.articles, raw.customers, raw.sales_channels))
+        live = sales_files.live_monthly_sales(spark, output, raw)
+        assert rows_of(live) == rows_of(reports.monthly_sales_by_channel(rebuilt.sales, rebuilt.products))
+
+
+def test_monthly_sales_before_the_first_file_are_those_of_the_raw_sales(spark, sf001):
+    raw = RawTables.read(spark, sf001)
+    models = BusinessModels.from_raw(raw)
+    live = sales_files.live_monthly_sales(spark, tempfile.mkdtemp(prefix="live-"), raw)
+    assert rows_of(live) == rows_of(reports.monthly_sales_by_channel(models.sales, models.products))

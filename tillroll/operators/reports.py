@@ -62,6 +62,16 @@ def sales_by_article_month(stg_sales: DataFrame) -> DataFrame:
     )
 
 
+def total_article_months(sums: DataFrame) -> DataFrame:
+    """Sums of several batches, in the columns of :func:`sales_by_article_month`, added up to one row per key."""
+    return sums.groupBy("sales_year", "sales_month", "sales_channel_id", "article_id").agg(
+        F.sum("volume").cast("decimal(21,2)").alias("volume"),
+        F.sum("sales").alias("sales"),
+        F.max("last_sale_date").alias("last_sale_date"),
+        F.max("has_undated_sale").alias("has_undated_sale"),
+    )
+
+
 def monthly_sales_from_article_sums(
     per_article: DataFrame, articles: DataFrame, channels: DataFrame, products: DataFrame
 ) -> DataFrame:

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 from tillroll.operators import reports
 from tillroll.operators.business import bss_sales
 from tillroll.plans.models import BusinessModels, ReportSettings, StageModels
-from tillroll.plans.warehouse import Warehouse
+from tillroll.plans.warehouse import Warehouse, job_label
 from tillroll.schemas import SALES_FACT_COLUMNS
+from tillroll.session import stored_once
 from tillroll.sources.raw import RawTables
 
 # Columns that spread rows of one hot sale day over several range partitions
@@ -91,7 +92,8 @@ def full_build(
     """Build every model from the raw tables in dependency order.
 
     Stage models become views, business models and reports become tables, and
-    the monthly sales and the ranking stay ephemeral. A rerun replaces every
+    the monthly sales and the ranking stay ephemeral: the monthly sales are
+    computed once for all their readers, but not published. A rerun replaces every
     table. Returns one row per model with its materialization and row count.
     """
     spark = warehouse.spark
@@ -102,7 +104,8 @@ def full_build(
     channels = warehouse.write_table(lazy.sales_channels, "bss_sales_channels")
     products = warehouse.write_table(lazy.products, "bss_products")
     fact = write_clustered_fact(warehouse, bss_sales(stg.sales, articles, channels))
-    monthly = reports.monthly_sales_by_channel(fact, products)
+    with job_label(spark, "monthly_sales_by_channel"):
+        monthly = stored_once(reports.monthly_sales_by_channel(fact, products))
     ranked = reports.ranked_products(monthly, settings.ranking_method)
     best = warehouse.write_table(
         reports.best_selling_by_channel(ranked, settings.top_sales_ranking), "best_selling_by_channel"
@@ -139,7 +142,8 @@ def full_build(
         ("age_segmentation", "table", ages),
         ("low_sales_articles", "table", low),
     ]
-    counts = row_counts({model: df for model, _, df in published})
+    with job_label(spark, "row counts"):
+        counts = row_counts({model: df for model, _, df in published})
     summary = [(model, kind, counts[model]) for model, kind, _ in published]
     return spark.createDataFrame(summary, "model string, materialization string, rows bigint")
 

@@ -93,11 +93,15 @@ class Warehouse:
     def _register(
         self, name: str, path: str, description: str | None, tags: Sequence[str], partitioned: bool
     ) -> None:
-        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-        self.spark.catalog.createTable(
-            f"{self.database}.{name}", path=path, source="parquet",
-            description=description or "",
-        )
+        if not partitioned and self._has_columns_of(name, path):
+            self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+            self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS '{description or ''}'")
+        else:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+            self.spark.catalog.createTable(
+                f"{self.database}.{name}", path=path, source="parquet",
+                description=description or "",
+            )
         if partitioned:
             self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
         if tags:
@@ -105,6 +109,10 @@ class Warehouse:
                 f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('tags' = '{','.join(tags)}')"
             )
 
+    def _has_columns_of(self, name: str, path: str) -> bool:
+        """Whether a table exists and its files could be swapped for those in ``path``, without a moment in which it is missing."""
+        return self.exists(name) and self.read(name).schema == self.spark.read.parquet(path).schema
+
     def adopt(
         self, source: Warehouse, name: str, *, description: str | None = None, tags: Sequence[str] = ()
     ) -> DataFrame:

@@ -6,9 +6,8 @@ new files, and every micro-batch:
 
 * rebuilds the CSV records of its files and parses the well-formed sales;
 * sets malformed records aside in a quarantine table;
-* sums its typed sales per month, channel and article, with each article's
-  latest sale day, so that the monthly report can be brought up to
-  date without rereading earlier batches.
+* adds its typed sales to the running sums per month, channel and article, and
+  stores the monthly report anew from them, so earlier sales are never reread.
 
 Each micro-batch writes its outputs to folders of its own and then a commit
 marker. The query's checkpoint records which files were taken; a batch that
@@ -21,7 +20,9 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators import business, reports, stage
@@ -37,6 +38,7 @@ LINE_SCHEMA = "file_name string, line_number bigint, line string, landed_at time
 SALES = "sales"
 QUARANTINE = "quarantine"
 ARTICLE_MONTHS = "article_months"
+MONTHLY_SALES = "monthly_sales"
 COMMITS = "commits"
 
 OUTPUT_SCHEMAS = {
@@ -45,6 +47,9 @@ OUTPUT_SCHEMAS = {
     QUARANTINE: "file_name string, line_number bigint, record string, fields int, expected_fields int",
     ARTICLE_MONTHS: "sales_year int, sales_month int, sales_channel_id int, article_id string, "
                     "volume decimal(21,2), sales bigint, last_sale_date date, has_undated_sale boolean",
+    MONTHLY_SALES: "sales_year int, sales_month int, sales_channel_name string, product_reference string, "
+                   "product_name string, product_description string, sales_volume decimal(21,2), sales_total bigint",
+    COMMITS: "id bigint",
 }
 
 
@@ -67,65 +72,96 @@ class SalesFileOutputs:
     def batch_path(self, table: str, batch_id: int, attempt: str) -> str:
         return f"{self.root}/{table}/batch={batch_id:012d}/attempt={attempt}"
 
-    def committed(self, spark: SparkSession) -> dict[int, str]:
-        """Committed attempt of every batch, read from the commit markers.
+    def _stored(self, spark: SparkSession, table: str, folder: str = "") -> DataFrame:
+        """All stored rows of a table with their ``batch`` and ``attempt``; none before the first batch."""
+        schema = f"{OUTPUT_SCHEMAS[table]}, batch bigint, attempt string"
+        location = f"{self.root}/{table}"
+        try:
+            return spark.read.schema(schema).option("basePath", location).parquet(location + folder)
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            return spark.createDataFrame([], schema)
+
+    def is_committed(self, spark: SparkSession, batch_id: int) -> bool:
+        """Whether a batch has its commit marker; only that batch's folder is looked at.
 
         A marker is a one-row Parquet file; its writer moves it into place only
-        when the write succeeds, so a listed marker means a complete batch.
+        when the write succeeds, so a stored marker means a complete batch.
         """
-        try:
-            markers = spark.read.schema("batch_id bigint, attempt string").parquet(
-                f"{self.root}/{COMMITS}/*/*"
-            ).collect()
-        except Exception as error:
-            if "PATH_NOT_FOUND" in str(error) or "does not exist" in str(error):
-                return {}
-            raise
-        attempts: dict[int, str] = {}
-        for row in markers:
-            batch_id, attempt = row["batch_id"], row["attempt"]
-            attempts[batch_id] = min(attempt, attempts.get(batch_id, attempt))
-        return attempts
+        return not self._stored(spark, COMMITS, f"/batch={batch_id:012d}").isEmpty()
+
+    def commits(self, spark: SparkSession) -> DataFrame:
+        """``batch`` and the ``attempt`` that counts, for every committed batch."""
+        return self._stored(spark, COMMITS).groupBy("batch").agg(F.max("attempt").alias("attempt"))
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         """The committed rows of one output table, over all batches."""
-        paths = [self.batch_path(table, b, a) for b, a in sorted(self.committed(spark).items())]
-        if not paths:
-            return spark.createDataFrame([], OUTPUT_SCHEMAS[table])
-        return spark.read.schema(OUTPUT_SCHEMAS[table]).parquet(*paths)
+        committed = self._stored(spark, table).join(self.commits(spark), ["batch", "attempt"], "left_semi")
+        return committed.drop("batch", "attempt")
 
+    def latest(self, spark: SparkSession, table: str) -> DataFrame | None:
+        """What the last committed batch stored of a table that each batch writes anew."""
+        last = self.commits(spark).orderBy(F.desc("batch")).first()
+        if last is None:
+            return None
+        return spark.read.schema(OUTPUT_SCHEMAS[table]).parquet(self.batch_path(table, last["batch"], last["attempt"]))
 
-def batch_outputs(lines: DataFrame) -> dict[str, DataFrame]:
-    """What one micro-batch of landed lines adds to each output table.
 
-    The batch's records are assembled once and stored; the three outputs read
-    the stored records instead of rebuilding them from the lines each time.
+def batch_records(lines: DataFrame) -> dict[str, DataFrame]:
+    """The well-formed and the malformed records of one micro-batch of landed lines.
+
+    The batch's records are assembled once and stored; both outputs read the
+    stored records instead of rebuilding them from the lines each time.
     """
     records = stored_once(landed.landed_records(lines))
-    valid = landed.parsed_rows(records, SALES_SOURCE).drop("landed_at")
-    typed = stage.stg_sales(valid.select(*RAW_SALES_COLUMNS))
     return {
-        SALES: valid,
+        SALES: landed.parsed_rows(records, SALES_SOURCE).drop("landed_at"),
         QUARANTINE: landed.malformed_records(records, [SALES_SOURCE]),
-        ARTICLE_MONTHS: reports.sales_by_article_month(typed),
     }
 
 
+def monthly_report(sums: DataFrame, raw: RawTables) -> DataFrame:
+    """Monthly sales by channel and product from sums per article and month."""
+    stg = StageModels.from_raw(raw)
+    products = business.products_from_article_dates(stg.articles, business.last_sales_of_article_months(sums))
+    return reports.monthly_sales_from_article_sums(
+        sums, business.bss_articles(stg.articles), business.bss_sales_channels(stg.sales_channels), products
+    )
+
+
 class SalesFileBatchWriter:
-    """``foreachBatch`` function writing a micro-batch's outputs exactly once."""
+    """``foreachBatch`` function writing a micro-batch's outputs exactly once.
+
+    With ``raw`` it also keeps the monthly report of the raw and all landed
+    sales. The first batch sums the raw sales; each later one adds its own
+    sales to the sums that the batch before it stored.
+    """
 
-    def __init__(self, outputs: SalesFileOutputs):
+    def __init__(self, outputs: SalesFileOutputs, raw: RawTables | None = None):
         self.outputs = outputs
+        self.raw = raw
 
     def __call__(self, lines: DataFrame, batch_id: int) -> None:
         spark = lines.sparkSession
-        if batch_id in self.outputs.committed(spark):
+        if self.outputs.is_committed(spark, batch_id):
             return
         attempt = uuid.uuid4().hex[:12]
-        for table, rows in batch_outputs(lines).items():
-            rows.write.mode("errorifexists").parquet(self.outputs.batch_path(table, batch_id, attempt))
-        marker = spark.createDataFrame([(batch_id, attempt)], "batch_id bigint, attempt string")
-        marker.write.mode("errorifexists").parquet(self.outputs.batch_path(COMMITS, batch_id, attempt))
+
+        def store(table: str, rows: DataFrame) -> DataFrame:
+            path = self.outputs.batch_path(table, batch_id, attempt)
+            rows.write.mode("errorifexists").parquet(path)
+            return spark.read.schema(OUTPUT_SCHEMAS[table]).parquet(path)
+
+        stored = {table: store(table, rows) for table, rows in batch_records(lines).items()}
+        if self.raw is not None:
+            earlier = self.outputs.latest(spark, ARTICLE_MONTHS)
+            if earlier is None:
+                earlier = reports.sales_by_article_month(stage.stg_sales(self.raw.sales))
+            landed_sums = reports.sales_by_article_month(stage.stg_sales(stored[SALES].select(*RAW_SALES_COLUMNS)))
+            sums = store(ARTICLE_MONTHS, reports.total_article_months(earlier.unionByName(landed_sums)))
+            store(MONTHLY_SALES, monthly_report(sums, self.raw))
+        store(COMMITS, spark.range(1).coalesce(1))
 
 
 def start_sales_file_ingest(
@@ -134,6 +170,7 @@ def start_sales_file_ingest(
     output_dir: str,
     checkpoint_dir: str,
     *,
+    raw: RawTables | None = None,
     available_now: bool = True,
     processing_time: str = "1 minute",
     files_per_batch: int | None = None,
@@ -142,11 +179,13 @@ def start_sales_file_ingest(
 
     With ``available_now`` the query takes every file present, then stops;
     otherwise it keeps running, checking for new files every ``processing_time``.
-    Restarting with the same folders resumes after the last file taken.
+    Restarting with the same folders resumes after the last file taken. With
+    ``raw``, given at every start, each batch also brings the monthly report
+    up to date.
     """
     writer = (
         landed_lines_stream(spark, landing_dir, files_per_batch)
-        .writeStream.foreachBatch(SalesFileBatchWriter(SalesFileOutputs(output_dir)))
+        .writeStream.foreachBatch(SalesFileBatchWriter(SalesFileOutputs(output_dir), raw))
         .option("checkpointLocation", checkpoint_dir)
         .queryName(f"sales_file_ingest_{uuid.uuid4().hex[:8]}")
     )
@@ -168,16 +207,10 @@ def quarantined_records(spark: SparkSession, output_dir: str) -> DataFrame:
 def live_monthly_sales(spark: SparkSession, output_dir: str, raw: RawTables) -> DataFrame:
     """Monthly sales by channel and product over the raw sales plus every landed sale so far.
 
-    The raw sales are summed per article and month; the sums of the landed
-    batches are added to them, and so are their latest sale days, which decide
-    the article that names each product. Late records add to their own months.
+    This is the report that the last batch stored; before the first batch it is
+    computed from the raw sales. Late records are in the months of their own dates.
     """
-    outputs = SalesFileOutputs(output_dir)
-    stg = StageModels.from_raw(raw)
-    articles = business.bss_articles(stg.articles)
-    channels = business.bss_sales_channels(stg.sales_channels)
-    sums = reports.sales_by_article_month(stg.sales).unionByName(outputs.read(spark, ARTICLE_MONTHS))
-    products = business.products_from_article_dates(
-        stg.articles, business.last_sales_of_article_months(sums)
-    )
-    return reports.monthly_sales_from_article_sums(sums, articles, channels, products)
+    stored = SalesFileOutputs(output_dir).latest(spark, MONTHLY_SALES)
+    if stored is not None:
+        return stored
+    return monthly_report(reports.sales_by_article_month(stage.stg_sales(raw.sales)), raw)
