@@ -138,6 +138,21 @@ def test_repeated_passages_survive_insertions(spark):
     assert texts[1][found["start"] : found["stop"]] in texts[0]
 
 
+def passages(spark, texts):
+    """The spans of each text by the text that has them first."""
+    scratch = ScratchTables(spark)
+    rows = numbered(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), scratch)
+    return sorted((r["row_id"], r["start"], r["stop"], r["first_row"]) for r in chunk_dedup.repeated_passages(rows, "text", scratch).collect())
+
+
+def test_every_shared_passage_of_the_least_length_is_found_whole(spark):
+    rng = np.random.default_rng(3)
+    letters = lambda n: "".join(rng.choice(list("abcdefgh é"), n))
+    shared = [letters(120) for _ in range(200)]
+    texts = [f"{letters(90)}<{part}>{letters(50)}" for part in shared] + [f"{letters(33)}[{part}]{letters(140)}" for part in shared]
+    assert passages(spark, [*texts, letters(50) + shared[0][:119]]) == [(200 + i, 34, 154, i) for i in range(200)]
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3)]
     table = spark.createDataFrame(edges, "a long, b long").repartition(8)

@@ -1,9 +1,10 @@
-"""Passages that repeat across texts, by content-defined chunks.
+"""Passages that repeat across texts, by anchors that their content chooses.
 
-A gear hash over the last 32 bytes decides where chunks end. So the chunks of
-a passage are the same wherever it stands, and an insertion only changes the
-chunks around it. Chunks are deduplicated by digest, and repeated chunks in a
-row make a repeated passage.
+In each ``SPAN`` neighbouring places of a text, the one whose next ``SPAN``
+characters hash lowest is an anchor. So texts that share a passage of
+``PASSAGE_CHARS`` share an anchor in it, wherever it stands. Each anchor is
+matched with its first place, and matches are extended to both sides by
+comparing the texts.
 """
 
 from __future__ import annotations
@@ -16,96 +17,140 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import numbered
-from tillroll.llm.shingles import mixed, text_buffers
+from tillroll.llm.shingles import rolling_hashes, text_buffers
 from tillroll.scratch import ScratchTables, broadcast_if_few
 
-LEAST_BYTES, MOST_BYTES = 24, 160
-#: A chunk ends at one in 32 places, on average.
-END_BITS = np.uint32(0xF8000000)
-#: Characters from which repeated chunks in a row are a passage. A passage of 50 words has over 250; up to two chunks at its ends are lost.
-PASSAGE_CHARS = 120
-GEAR = mixed(np.arange(1, 257, dtype=np.uint64)).astype(np.uint32)
-DIGESTS = [(mixed(np.arange(256, dtype=np.uint64) + np.uint64(seed)), np.uint64(base)) for seed, base in ((1 << 20, 0x5851F42D4C957F2D), (1 << 30, 0xD1342543DE82EF95))]
-
-
-def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash at each byte; each doubling adds as many earlier bytes as are in already."""
-    hashes = GEAR[data]
-    for step in (1, 2, 4, 8, 16):
-        hashes[step:] += hashes[:-step] << np.uint32(step)
-    return hashes
-
-
-def chunk_ends(data: np.ndarray) -> np.ndarray:
-    """Where chunks end: never within a character, and every ``LEAST_BYTES`` to about ``MOST_BYTES`` bytes."""
-    starts = np.append((data[1:] & 0xC0) != 0x80, True)  # whether a character ends here
-    ends, last = [], 0
-    for end in (np.flatnonzero((gear_hashes(data) & END_BITS == 0) & starts) + 1).tolist() + [len(data)]:
-        while end - last > MOST_BYTES:
-            last += MOST_BYTES
-            while last < len(data) and not starts[last - 1]:
-                last += 1
-            ends.append(last)
-        if end - last >= LEAST_BYTES or end == len(data) > last:
-            ends.append(end)
-            last = end
-    return np.array(ends, np.int64)
-
-
-def chunk_digests(data: np.ndarray, ends: np.ndarray) -> list[np.ndarray]:
-    """Two independent 64-bit polynomials of each chunk."""
-    starts = np.concatenate([[0], ends[:-1]])
-    lengths = ends - starts
-    places = np.repeat(lengths - 1, lengths) - np.arange(len(data)) + np.repeat(starts, lengths)
-    found = []
-    for letters, base in DIGESTS:
-        powers = np.multiply.accumulate(np.concatenate([[np.uint64(1)], np.full(MOST_BYTES + 8, base)]))
-        found.append(mixed(np.add.reduceat(letters[data] * powers[places], starts) + lengths.astype(np.uint64)).view(np.int64))
-    return found
-
-
-CHUNKS = "row_id long, chunk int, start long, stop long, first long, second long"
-
-
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+#: Characters that an anchor's hash covers, and places of which one is an anchor. Neighbouring anchors touch or overlap.
+SPAN = 60
+#: Characters from which repeated text is a passage; two texts that share so many share an anchor.
+PASSAGE_CHARS = 2 * SPAN
+
+
+def _extremes(values: np.ndarray, choose: np.ufunc) -> np.ndarray:
+    """The lowest or highest of each ``SPAN`` values in a row."""
+    width = 1
+    while width < SPAN:
+        step = min(width, SPAN - width)
+        values = choose(values[:-step], values[step:])
+        width += step
+    return values
+
+
+def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Places and hashes of a text's anchors; none in texts of under ``PASSAGE_CHARS - 1`` characters.
+
+    Where the same anchor comes again and again, as in a line of dashes, about
+    one in ``SPAN // 2`` characters is kept.
+    """
+    letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    if len(letters) < 2 * SPAN - 1:
+        return np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = rolling_hashes(letters, SPAN)
+    lowest = _extremes(hashes, np.minimum)
+    edge = np.zeros(SPAN - 1, np.uint64)
+    places = np.flatnonzero(hashes == _extremes(np.concatenate([edge, lowest, edge]), np.maximum))
+    found = hashes[places]
+    fresh = np.append(True, (found[1:] != found[:-1]) | (np.diff(places) > SPAN))
+    first = places[np.maximum.accumulate(np.where(fresh, np.arange(len(places)), 0))]
+    part = (places - first) // (SPAN // 2)
+    kept = fresh | np.append(True, part[1:] != part[:-1]) | np.append(fresh[1:], True)
+    return places[kept], found[kept]
+
+
+def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        columns: list[list[np.ndarray]] = [[np.empty(0, np.int64)] for _ in range(6)]
+        rows, places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
         for row_id, text in zip(batch["row_id"].to_pylist(), text_buffers(batch["text"]), strict=True):
-            data = np.frombuffer(text, np.uint8)
-            if not len(data):
-                continue
-            ends = chunk_ends(data)
-            stops = np.cumsum((data & 0xC0) != 0x80)[ends - 1]
-            starts = np.concatenate([[0], stops[:-1]])
-            parts = (np.full(len(ends), row_id), np.arange(len(ends)), starts, stops, *chunk_digests(data, ends))
-            for column, part in zip(columns, parts, strict=True):
-                column.append(part)
-        arrays = [pa.array(np.concatenate(column)) for column in columns]
-        arrays[1] = arrays[1].cast(pa.int32())
-        yield pa.RecordBatch.from_arrays(arrays, ["row_id", "chunk", "start", "stop", "first", "second"])
+            found = anchors(_decoded(text))
+            rows.append(np.full(len(found[0]), row_id))
+            places.append(found[0])
+            hashes.append(found[1])
+        columns = np.concatenate(rows), np.concatenate(places).astype(np.int32), np.concatenate(hashes).view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["row_id", "place", "hash"])
+
+
+def _decoded(text: bytes) -> str:
+    return str(text, "utf-8", "replace")
+
+
+def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text before and from each wanted place."""
+    for batch in batches:
+        found = []
+        for row_id, data, places in zip(batch["row_id"].to_pylist(), text_buffers(batch["text"]), batch["places"].to_pylist(), strict=True):
+            text = _decoded(data)
+            found += [(row_id, place, text[max(0, place - SPAN) : place], text[place : place + 2 * SPAN]) for place in places]
+        columns = zip(*found, strict=True) if found else [[]] * 4
+        kinds = pa.int64(), pa.int32(), pa.string(), pa.string()
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["row_id", "place", "before", "after"])
+
+
+def _shared(one: str, other: str) -> int:
+    """How many characters two texts have in common from their start."""
+    return next((i for i, (a, b) in enumerate(zip(one, other, strict=False)) if a != b), min(len(one), len(other)))
+
+
+def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Matched anchors with the text around them that matches too; other texts with the same hash are left out."""
+    for batch in batches:
+        starts, stops = [], []
+        for place, *texts in zip(*(batch[name].to_pylist() for name in ("place", "before", "first_before", "after", "first_after")), strict=True):
+            after = _shared(texts[2], texts[3])
+            starts.append(place - _shared(texts[0][::-1], texts[1][::-1]))
+            stops.append(place + after if after >= SPAN else None)
+        table = pa.RecordBatch.from_arrays(
+            [batch["row_id"], batch["first_row"], batch["shift"], batch["run"], pa.array(starts, pa.int32()), pa.array(stops, pa.int32())],
+            ["row_id", "first_row", "shift", "run", "start", "stop"],
+        )
+        yield table.filter(table["stop"].is_valid())
+
+
+def _joined(spans: DataFrame, keys: list[str], overlap: int, name: str) -> DataFrame:
+    """Number, for each of ``keys``, the groups of spans that overlap by ``overlap`` characters or more."""
+    in_order = Window.partitionBy(*keys).orderBy("start", "stop")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = spans.withColumn(name, F.coalesce(F.col("start") > reached - overlap, F.lit(True)).cast("int"))
+    return apart.withColumn(name, F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
 def repeated_passages(rows: DataFrame, text_column: str, scratch: ScratchTables, passage_chars: int = PASSAGE_CHARS) -> DataFrame:
-    """``row_id``, ``start``, ``stop`` and ``first_row`` of each passage that an earlier place has too.
+    """``row_id``, ``start``, ``stop`` and ``first_row`` of text that an earlier place has too.
 
     Positions count characters. The first place, by row and position, keeps
-    its passage and is not listed; ``first_row`` names it. Null and empty texts
+    its text and is not listed; ``first_row`` names it. Null and empty texts
     have no passages.
+
+    An anchor is compared with its first place only. So a passage of under
+    ``2 * PASSAGE_CHARS`` characters can be missed if all its anchors stand in
+    still earlier texts that go on differently.
     """
     texts = rows.select("row_id", F.col("row").getField(text_column).alias("text"))
-    chunks = scratch.store(texts.mapInArrow(_chunks, CHUNKS))
-    place = F.struct("row_id", "chunk")
-    origins = scratch.store(
-        chunks.groupBy("first", "second").agg(F.min(place).alias("origin"), F.count("*").alias("places")).where("places > 1").drop("places")
+    found = scratch.store(texts.mapInArrow(_anchors, "row_id long, place int, hash long"))
+    place = F.struct("row_id", "place")
+    origins = scratch.store(found.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("places")).where("places > 1").drop("places"))
+    repeats = found.join(broadcast_if_few(origins), "hash").where(place != F.col("origin")).select(
+        "row_id", F.col("origin.row_id").alias("first_row"), (F.col("place") - F.col("origin.place")).alias("shift"),
+        F.col("place").alias("start"), (F.col("place") + SPAN).alias("stop"),
+    )
+    match = ["row_id", "first_row", "shift"]
+    runs = _joined(repeats, match, 0, "run").groupBy(*match, "run").agg(F.array_distinct(F.array(F.min("start"), F.max("start"))).alias("ends"))
+    ends = scratch.store(runs.select(*match, "run", F.explode("ends").alias("place")))
+    scratch.drop(found, origins)
+    wanted = ends.select("row_id", "place").union(ends.select("first_row", F.col("place") - F.col("shift")))
+    around = texts.join(wanted.groupBy("row_id").agg(F.collect_set("place").alias("places")), "row_id")
+    around = scratch.store(around.mapInArrow(_surroundings, "row_id long, place int, before string, after string"))
+    first = around.select(
+        F.col("row_id").alias("first_row"), F.col("place").alias("first_place"), F.col("before").alias("first_before"), F.col("after").alias("first_after")
     )
-    repeats = chunks.join(broadcast_if_few(origins), ["first", "second"]).where(place != F.col("origin"))
-    in_order = Window.partitionBy("row_id").orderBy("chunk")
-    runs = repeats.withColumn("run", F.col("chunk") - F.row_number().over(in_order))
+    both = ends.withColumn("first_place", F.col("place") - F.col("shift")).join(first, ["first_row", "first_place"]).join(around, ["row_id", "place"])
+    bounds = F.min("start").alias("start"), F.max("stop").alias("stop")
+    extended = both.mapInArrow(_extended, "row_id long, first_row long, shift int, run long, start int, stop int")
+    spans = extended.groupBy(*match, "run").agg(*bounds)
+    spans = _joined(spans, ["row_id", "first_row"], SPAN, "group").groupBy("row_id", "first_row", "group").agg(*bounds)
     return (
-        runs.groupBy("row_id", "run")
-        .agg(F.min("start").alias("start"), F.max("stop").alias("stop"), F.min("origin.row_id").alias("first_row"))
+        _joined(spans, ["row_id"], 0, "stretch").groupBy("row_id", "stretch").agg(*bounds, F.min("first_row").alias("first_row"))
         .where(F.col("stop") - F.col("start") >= passage_chars)
-        .drop("run")
+        .select("row_id", F.col("start").cast("long"), F.col("stop").cast("long"), "first_row")
     )
 
 
