@@ -153,6 +153,17 @@ def test_every_shared_passage_of_the_least_length_is_found_whole(spark):
     assert passages(spark, [*texts, letters(50) + shared[0][:119]]) == [(200 + i, 34, 154, i) for i in range(200)]
 
 
+def test_every_text_that_had_a_part_first_is_named(spark):
+    rng = np.random.default_rng(4)
+    one, two, own = ("".join(rng.choice(list("abcdefgh "), 300)) for _ in range(3))
+    found = passages(spark, [f"1{one}1", f"2{two}2", one + two, f"{own}1{one}1", f"3{own}1{one}1", "-" * 5_000, "-" * 4_000])
+    parts = lambda row: {first: (start, stop) for number, start, stop, first in found if number == row}
+    assert parts(2) == {0: (0, 300), 1: (300, 600)}
+    assert parts(3) == {0: (300, 602)}
+    assert set(parts(4)) == {0, 3} and parts(4)[0] == (301, 603) and parts(4)[3][0] == 1 and parts(4)[3][1] >= 301
+    assert parts(6) == {5: (0, 4_000)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3)]
     table = spark.createDataFrame(edges, "a long, b long").repartition(8)

@@ -117,8 +117,10 @@ def repeated_passages(rows: DataFrame, text_column: str, scratch: ScratchTables,
     """``row_id``, ``start``, ``stop`` and ``first_row`` of text that an earlier place has too.
 
     Positions count characters. The first place, by row and position, keeps
-    its text and is not listed; ``first_row`` names it. Null and empty texts
-    have no passages.
+    its text and is not listed; ``first_row`` names it. Where repeated text
+    comes from several rows, each of them has its own span, and spans may
+    overlap. ``passage_chars`` applies to all repeated text in a row, whoever
+    had it first. Null and empty texts have no passages.
 
     An anchor is compared with its first place only. So a passage of under
     ``2 * PASSAGE_CHARS`` characters can be missed if all its anchors stand in
@@ -147,9 +149,11 @@ def repeated_passages(rows: DataFrame, text_column: str, scratch: ScratchTables,
     extended = both.mapInArrow(_extended, "row_id long, first_row long, shift int, run long, start int, stop int")
     spans = extended.groupBy(*match, "run").agg(*bounds)
     spans = _joined(spans, ["row_id", "first_row"], SPAN, "group").groupBy("row_id", "first_row", "group").agg(*bounds)
+    whole = Window.partitionBy("row_id", "stretch")
     return (
-        _joined(spans, ["row_id"], 0, "stretch").groupBy("row_id", "stretch").agg(*bounds, F.min("first_row").alias("first_row"))
-        .where(F.col("stop") - F.col("start") >= passage_chars)
+        _joined(spans, ["row_id"], 0, "stretch")
+        .withColumn("chars", F.max("stop").over(whole) - F.min("start").over(whole))
+        .where(F.col("chars") >= passage_chars)
         .select("row_id", F.col("start").cast("long"), F.col("stop").cast("long"), "first_row")
     )
 
