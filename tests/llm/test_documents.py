@@ -99,6 +99,14 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
+def test_a_language_with_few_documents_keeps_its_letters_and_words(spark):
+    rng = np.random.default_rng(5)
+    text = lambda letters, length: " ".join("".join(rng.choice(list(letters), length)) for _ in range(50))
+    rows = [("large", text("abcdefghijklm", 3)) for _ in range(300)] + [("small", "აბგდევზ თიკლმნო"), ("little", "abcdefgh " * 3)]
+    scores = language.WordScores(language.fit_languages(spark.createDataFrame(rows, "lang string, text string"), entries=60))
+    assert [lang for lang, _ in scores.judge(["აბგდევზ", "ო ნ", "abcdefgh", "mlk"])] == ["small", "small", "little", "large"]
+
+
 def test_mix_reaches_targets(spark, sf01):
     rows = mixing.document_mix(spark, sf01).collect()
     total, taken = sum(row["size"] for row in rows), sum(row["taken"] for row in rows)
