@@ -25,6 +25,15 @@ def test_longest_rule_wins_and_trust_spreads(spark):
     }
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    pages = [(i, f"http://h{i}.example/", f'<a href="http://h{i + 1}.example/">') for i in range(25)]
+    rules = spark.createDataFrame([("h24.example", "/", "block")], "rule_host string, rule_path string, ruling string")
+    table = spark.createDataFrame(pages, "page_id long, url string, html string")
+    verdicts = {r["page_id"]: r["verdict"] for r in url_filter.judge_pages(table, rules, ScratchTables(spark)).collect()}
+    assert verdicts == dict.fromkeys(range(25), "block")
+
+
+
 def test_links_equal_those_of_all_pairs(spark):
     rng = np.random.default_rng(4)
     vectors = np.repeat(rng.standard_normal((40, 16)), 5, axis=0)

@@ -22,7 +22,6 @@ RULES = (
     ("com", "/de/", "block"),
 )
 DAMPING = 0.85
-PASSES = 20
 SETTLED = 1e-4
 #: A host is blocked when its distrust exceeds its trust so many times.
 DISTRUST_RATIO = 1.0
@@ -59,25 +58,27 @@ def spread(seeds: DataFrame, edges: DataFrame, scratch: ScratchTables) -> DataFr
     """Personalised PageRank: ``host`` and ``rank`` from (``host``, ``seed``) over (``source``, ``target``, ``share``).
 
     ``share`` is the part of a source's rank that its edge carries. Passes end
-    when the ranks settle. Rank that meets no edge is lost; only comparisons
+    when the ranks settle and reach no further host; each changes them by at
+    most ``DAMPING`` times as much as the one before. Rank that meets no edge is lost; only comparisons
     of ranks matter.
     """
     total = F.sum("seed").over(Window.partitionBy())
     start = scratch.store(seeds.where("seed > 0").select("host", (F.col("seed") / total).alias("rank")))
     ranks = start
-    for _ in range(PASSES):
+    while True:
         moved = ranks.join(edges, ranks["host"] == edges["source"]).select(F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
         following = scratch.store(
             start.select("host", (F.col("rank") * (1 - DAMPING)).alias("rank")).union(moved).groupBy("host").agg(F.sum("rank").alias("rank"))
         )
         old = ranks.withColumnRenamed("rank", "old")
-        change = following.join(old, "host", "full").agg(F.sum(F.abs(F.coalesce("rank", F.lit(0)) - F.coalesce("old", F.lit(0))))).first()[0]
+        change, reached = following.join(old, "host", "full").agg(
+            F.sum(F.abs(F.coalesce("rank", F.lit(0)) - F.coalesce("old", F.lit(0)))), F.count_if(F.col("old").isNull())
+        ).first()
         if ranks is not start:
             scratch.drop(ranks)
         ranks = following
-        if (change or 0) < SETTLED:
-            break
-    return ranks
+        if (change or 0) < SETTLED and not reached:
+            return ranks
 
 
 def judge_pages(pages: DataFrame, rules: DataFrame, scratch: ScratchTables, distrust_ratio: float = DISTRUST_RATIO) -> DataFrame:
