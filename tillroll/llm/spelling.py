@@ -5,7 +5,8 @@ word's pairs, the rarest ones in the vocabulary are its prefix, enough of them
 that one edit leaves at least one. Two pairs of the prefix that don't overlap
 are its pivots: one edit can touch only one of them. So of two near words, the
 one whose prefix ends with the rarer pair has a pivot in the other's prefix, at
-a place that is at most one off. Words that meet there are compared in full.
+a place that is at most one off and with the same letters before or behind it.
+Words that meet there are compared in full.
 """
 
 from __future__ import annotations
@@ -24,8 +25,8 @@ UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 #: One edit spoils at most two letter pairs, so a prefix has three; words need as many.
 PREFIX_GRAMS = 3
 SHORTEST_WORD = PREFIX_GRAMS + 1
-#: How far one edit moves a letter pair, for each change of the word's length.
-MOVES = ((0, 0), (1, 0), (1, 1), (-1, 0), (-1, -1))
+#: What one edit adds to the length of a word, and to the place of a letter pair behind it.
+CHANGES = (-1, 0, 1)
 
 
 def word_counts(texts: DataFrame, min_length: int = 5, min_count: int = 3) -> DataFrame:
@@ -82,15 +83,17 @@ def near_words(words: DataFrame, scratch: ScratchTables) -> DataFrame:
         .mapInArrow(_choose_pivots, "word string, n long, last struct<words: long, gram: string>, "
                     "prefix array<struct<words: long, gram: string, place: int>>, pivots array<int>")
     )
-    sides = indexed.select("word", "n", "last", F.length("word").alias("length"), "pivots", F.explode("prefix").alias("gram")).select(
-        "word", "n", "last", "length", "gram.gram", "gram.place", F.array_contains("pivots", F.col("gram.place")).alias("pivot")
+    # One edit lies before or after a pivot, so what is on its other side is the same in both words.
+    text, place, length = F.col("word"), F.col("gram.place"), F.length("word")
+    head, tail = F.substring(text, F.lit(1), place + 2), F.substring(text, place + 1, length)
+    meets = lambda change: (F.xxhash64(F.lit("head"), head, length + change), F.xxhash64(F.lit("tail"), tail, place + change))
+    entries = indexed.select("word", "n", "last", "pivots", F.explode("prefix").alias("gram"))
+    pivots = entries.where(F.array_contains("pivots", place)).select(
+        "word", "n", "last", F.explode(F.array(*(meet for change in CHANGES for meet in meets(change)))).alias("meet")
     )
-    moves = F.explode(F.array(*(F.struct(F.lit(longer).alias("longer"), F.lit(shift).alias("shift")) for longer, shift in MOVES)))
-    pivots = sides.where("pivot").select("word", "n", "last", "length", "gram", "place", moves.alias("move")).select(
-        "word", "n", "last", "gram", (F.col("length") + F.col("move.longer")).alias("length"), (F.col("place") + F.col("move.shift")).alias("place")
-    )
-    others = sides.select("gram", "length", "place", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
-    met = pivots.join(others, ["gram", "length", "place"]).where(
+    others = entries.select(text.alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"), F.explode(F.array(*meets(0))).alias("meet"))
+    # Spark takes the entries for as small as the words they come from and would broadcast them.
+    met = pivots.join(others.hint("merge"), "meet").where(
         (F.struct("last", "word") < F.struct("near_last", "near")) & (F.levenshtein("word", "near", 1) == 1)
     )
     return met.select("word", "n", "near", "near_n").distinct()

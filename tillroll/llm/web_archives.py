@@ -346,9 +346,11 @@ def read_archives(archives: DataFrame) -> DataFrame:
     another. A file that is named twice is read once. Raises
     :class:`NotAnArchive` for files of another kind.
     """
-    files = archives.select("archive").where("archive is not null").distinct()
+    # A short row stands for megabytes here, so the number of tasks is given; Spark would join them by their size.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    files = archives.select("archive").where("archive is not null").distinct().repartition(tasks, "archive")
     ranges = files.mapInArrow(_list_ranges, RANGES)
-    return ranges.repartition("archive", "start").mapInArrow(_read_ranges, RECORDS)
+    return ranges.repartition(tasks, "archive", "start").mapInArrow(_read_ranges, RECORDS)
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
