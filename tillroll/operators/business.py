@@ -8,6 +8,8 @@ share of all sales never lands whole in one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -71,14 +73,15 @@ def article_products(articles: DataFrame) -> DataFrame:
     return articles.select("article_reference", "product_reference")
 
 
-def bss_sales(stg_sales: DataFrame, articles: DataFrame, channels: DataFrame) -> DataFrame:
+def bss_sales(stg_sales: DataFrame, articles: DataFrame, channels: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Denormalized fact: every typed sale with year, month, product and channel name.
 
     Sales whose article or channel is not in its dimension are dropped (inner
     joins, exact text on the article id). An article listed twice gives two
     rows per sale. Customers are not joined. Spark
     broadcasts the dimensions when they turn out small; otherwise the joins
-    shuffle and adaptive execution splits a skewed article.
+    shuffle and adaptive execution splits a skewed article. Columns of the
+    sales named in ``keep`` pass through.
     """
     article_map = article_products(articles)
     channel_names = channels.select("sales_channel_id", "sales_channel_name")
@@ -96,6 +99,7 @@ def bss_sales(stg_sales: DataFrame, articles: DataFrame, channels: DataFrame) ->
         F.col("price"),
         F.col("sales_channel_id"),
         F.col("sales_channel_name"),
+        *keep,
     )
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import exact_percentage
 from tillroll.operators.business import article_products
 from tillroll.schemas import MONTHLY_KEYS
+from tillroll.scratch import ScratchTables
 
 PRODUCT_KEYS = MONTHLY_KEYS + ["product_reference"]
 
@@ -177,14 +178,14 @@ def age_segmentation(
     total top-sale volume, NULL when that total is 0.
 
     The top products (a few per month and channel, more only on tied volumes)
-    are few enough for Spark to broadcast, so the fact is filtered where it is
-    read. Top sales are summed per month and customer, and the customer rows are reduced to one row per customer and band with its row count. One
+    are stored first. Spark then knows that they are small and broadcasts them,
+    so the fact is filtered where it is read. Top sales are summed per month and customer, and the customer rows are reduced to one row per customer and band with its row count. One
     aggregate per month and band then gives both the band volumes (weighted
     by the row counts) and the month totals (each customer's volume taken
     once, on its smallest band), so the fact is read once.
     """
     top_sales = sales.join(
-        top_products(ranked, top_n),
+        ScratchTables(sales.sparkSession).store(top_products(ranked, top_n)),
         ["sales_year", "sales_month", "product_reference"],
         "left_semi",
     )

@@ -80,13 +80,13 @@ def stg_sales_channels(raw_sales_channels: DataFrame) -> DataFrame:
     )
 
 
-def stg_sales(raw_sales: DataFrame, drop_unknown: bool = True) -> DataFrame:
+def stg_sales(raw_sales: DataFrame, drop_unknown: bool = True, keep: Sequence[str] = ()) -> DataFrame:
     """Typed sales: date, two-decimal price and integer channel.
 
     With ``drop_unknown`` (the default) sales by the placeholder customer
     ``unknown`` or by no customer are removed; the comparison is exact text.
     ``drop_unknown=False`` keeps every row, as the first version of the stage
-    did.
+    did. Columns named in ``keep`` pass through.
     """
     sales = raw_sales
     if drop_unknown:
@@ -99,4 +99,5 @@ def stg_sales(raw_sales: DataFrame, drop_unknown: bool = True) -> DataFrame:
         F.col("article_id"),
         to_price("price").alias("price"),
         to_whole_number("sales_channel_id").alias("sales_channel_id"),
+        *keep,
     )

@@ -86,25 +86,16 @@ def publish_stage(warehouse: Warehouse, stg: StageModels) -> StageModels:
     )
 
 
-def full_build(
-    warehouse: Warehouse, raw: RawTables, settings: ReportSettings = ReportSettings()
-) -> DataFrame:
-    """Build every model from the raw tables in dependency order.
-
-    Stage models become views, business models and reports become tables, and
-    the monthly sales and the ranking stay ephemeral: the monthly sales are
-    computed once for all their readers, but not published. A rerun replaces every
-    table. Returns one row per model with its materialization and row count.
+def publish_reports(
+    warehouse: Warehouse, fact: DataFrame, articles: DataFrame, customers: DataFrame, products: DataFrame,
+    settings: ReportSettings = ReportSettings(),
+) -> tuple[DataFrame, ...]:
+    """Write the three report tables of a sales fact.
+
+    Returns the monthly sales and the ranking that they are computed from, then
+    the best sellers, the age segmentation and the low-share articles.
     """
-    spark = warehouse.spark
-    stg = publish_stage(warehouse, StageModels.from_raw(raw))
-    lazy = BusinessModels.from_stage(stg)
-    articles = warehouse.write_table(lazy.articles, "bss_articles", tags=["visibility:public"])
-    customers = warehouse.write_table(lazy.customers, "bss_customers")
-    channels = warehouse.write_table(lazy.sales_channels, "bss_sales_channels")
-    products = warehouse.write_table(lazy.products, "bss_products")
-    fact = write_clustered_fact(warehouse, bss_sales(stg.sales, articles, channels))
-    with job_label(spark, "monthly_sales_by_channel"):
+    with job_label(warehouse.spark, "monthly_sales_by_channel"):
         monthly = stored_once(reports.monthly_sales_by_channel(fact, products))
     ranked = reports.ranked_products(monthly, settings.ranking_method)
     best = warehouse.write_table(
@@ -126,6 +117,28 @@ def full_build(
         ),
         "low_sales_articles",
     )
+    return monthly, ranked, best, ages, low
+
+
+def full_build(
+    warehouse: Warehouse, raw: RawTables, settings: ReportSettings = ReportSettings()
+) -> DataFrame:
+    """Build every model from the raw tables in dependency order.
+
+    Stage models become views, business models and reports become tables, and
+    the monthly sales and the ranking stay ephemeral: the monthly sales are
+    computed once for all their readers, but not published. A rerun replaces every
+    table. Returns one row per model with its materialization and row count.
+    """
+    spark = warehouse.spark
+    stg = publish_stage(warehouse, StageModels.from_raw(raw))
+    lazy = BusinessModels.from_stage(stg)
+    articles = warehouse.write_table(lazy.articles, "bss_articles", tags=["visibility:public"])
+    customers = warehouse.write_table(lazy.customers, "bss_customers")
+    channels = warehouse.write_table(lazy.sales_channels, "bss_sales_channels")
+    products = warehouse.write_table(lazy.products, "bss_products")
+    fact = write_clustered_fact(warehouse, bss_sales(stg.sales, articles, channels))
+    monthly, ranked, best, ages, low = publish_reports(warehouse, fact, articles, customers, products, settings)
     published = [
         ("stg_articles", "view", stg.articles),
         ("stg_customers", "view", stg.customers),

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import business, history, stage
 from tillroll.plans import loads
+from tillroll.plans.refresh import PublishedSales
 from tillroll.plans.warehouse import Warehouse
 from tillroll.schemas import RAW_SALES_CHANNELS_COLUMNS, RAW_SALES_COLUMNS, SALES_FACT_COLUMNS
 from tillroll.session import stored_once
@@ -223,3 +224,11 @@ def incremental_sales_fact(
 def incremental_sales_fact_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_run(spark, "incremental_sales_fact")
     return incremental_sales_fact(warehouse, RawTables.read(spark, data_dir), _records(spark, data_dir))
+
+
+def refresh_after_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build from the raw tables, then take both landings through to the reports; returns the age segmentation."""
+    sales = PublishedSales(Warehouse.for_run(spark, "refresh"), RawTables.read(spark, data_dir))
+    sales.build()
+    sales.refresh(read_landed_lines(spark, data_dir))
+    return sales.refresh(read_relanded_lines(spark, data_dir))

@@ -7,21 +7,28 @@ A model is published in one of three ways:
 * ephemeral: a lazy DataFrame passed on to the models that read it.
 
 Every table write goes to a fresh folder under the warehouse root, and the
-catalog entry is then pointed at it. Replacing a table therefore never
-deletes files that a running query still reads, and a model may read the
-table it replaces (a keyed merge does).
+catalog entry is then pointed at it in one step: a reader finds the old table
+or the new one, and a model may read the table it replaces (a keyed merge
+does). Old versions are deleted once enough newer ones exist and nobody holds
+them; a warehouse only deletes what it wrote itself.
 """
 
 from __future__ import annotations
 
 import contextlib
 import uuid
+from collections import Counter
 from collections.abc import Iterator, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.scratch import file_system
 from tillroll.session import shared_dir
 
+#: Versions of each table that stay: the current one, and one that queries may still read.
+KEEP_VERSIONS = 2
+
+
 @contextlib.contextmanager
 def job_label(spark: SparkSession, label: str) -> Iterator[None]:
     """Label the Spark jobs started inside the block with a model name."""
@@ -37,8 +44,14 @@ def job_label(spark: SparkSession, label: str) -> Iterator[None]:
 class Warehouse:
     """A folder of Parquet tables registered under one database of the session catalog."""
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "retail"):
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = "retail", keep_versions: int = KEEP_VERSIONS
+    ):
         self.spark = spark
+        self.keep_versions = keep_versions
+        self._written: dict[str, list[str]] = {}
+        self._held: Counter[str] = Counter()
+        self._adopted: dict[str, tuple[Warehouse, str]] = {}
         self.root = root.rstrip("/")
         self.database = database
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
@@ -67,6 +80,26 @@ class Warehouse:
         """The current contents of a table."""
         return self.spark.table(self.qualified(name))
 
+    @contextlib.contextmanager
+    def held(self, name: str) -> Iterator[DataFrame]:
+        """The current version of a table, which stays readable inside the block however often it is replaced."""
+        location = self.location(name)
+        self._held[location] += 1
+        try:
+            yield self.read(name)
+        finally:
+            self._held[location] -= 1
+            self._delete_old_versions(name)
+
+    def _delete_old_versions(self, name: str) -> None:
+        """Delete what this warehouse wrote of a table, except the newest versions and those that are held."""
+        versions = self._written.get(name, [])
+        for location in versions[: -self.keep_versions]:
+            if not self._held[location]:
+                path, files = file_system(self.spark, location)
+                files.delete(path, True)
+                versions.remove(location)
+
     def write_table(
         self,
         df: DataFrame,
@@ -81,44 +114,72 @@ class Warehouse:
         The old version, if any, is replaced in the catalog; nothing is
         appended. Jobs run while writing carry the table name as their label.
         """
-        path = f"{self.root}/{self.database}/{name}/{uuid.uuid4().hex[:12]}"
+        folder, files = file_system(self.spark, f"{self.root}/{self.database}/{name}/{uuid.uuid4().hex[:12]}")
+        path = files.makeQualified(folder).toString()
         with job_label(self.spark, name):
             writer = df.write.mode("errorifexists")
             if partition_by:
                 writer = writer.partitionBy(*partition_by)
             writer.parquet(path)
-        self._register(name, path, description, tags, partitioned=bool(partition_by))
+        self._register(name, path, description, tags, list(partition_by))
+        self._written.setdefault(name, []).append(path)
+        self._delete_old_versions(name)
         return self.read(name).select(*df.columns)
 
     def _register(
-        self, name: str, path: str, description: str | None, tags: Sequence[str], partitioned: bool
+        self, name: str, path: str, description: str | None, tags: Sequence[str], partition_by: Sequence[str]
     ) -> None:
-        if not partitioned and self._has_columns_of(name, path):
+        if self._takes_files_of(name, path, partition_by):
             self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
             self.spark.sql(f"COMMENT ON TABLE {self.qualified(name)} IS '{description or ''}'")
         else:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
-            self.spark.catalog.createTable(
-                f"{self.database}.{name}", path=path, source="parquet",
-                description=description or "",
-            )
-        if partitioned:
-            self.spark.sql(f"MSCK REPAIR TABLE {self.qualified(name)}")
+            with self._folders_found_by_listing():
+                self.spark.catalog.createTable(
+                    f"{self.database}.{name}", path=path, source="parquet",
+                    description=description or "",
+                )
         if tags:
             self.spark.sql(
                 f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ('tags' = '{','.join(tags)}')"
             )
 
-    def _has_columns_of(self, name: str, path: str) -> bool:
-        """Whether a table exists and its files could be swapped for those in ``path``, without a moment in which it is missing."""
-        return self.exists(name) and self.read(name).schema == self.spark.read.parquet(path).schema
+    @contextlib.contextmanager
+    def _folders_found_by_listing(self) -> Iterator[None]:
+        """Tables created inside the block have no list of folders in the catalog, so one step moves them whole."""
+        setting = "spark.sql.hive.manageFilesourcePartitions"
+        before = self.spark.conf.get(setting)
+        self.spark.conf.set(setting, "false")
+        try:
+            yield
+        finally:
+            self.spark.conf.set(setting, before)
+
+    def _partition_columns(self, name: str) -> list[str]:
+        return [c.name for c in self.spark.catalog.listColumns(f"{self.database}.{name}") if c.isPartition]
+
+    def _takes_files_of(self, name: str, path: str, partition_by: Sequence[str]) -> bool:
+        """Whether a table exists and its files can be swapped for those in ``path``, without a moment in which it is missing."""
+        return (
+            self.exists(name) and self._partition_columns(name) == list(partition_by)
+            and self.read(name).schema == self.spark.read.parquet(path).schema
+        )
 
     def adopt(
         self, source: Warehouse, name: str, *, description: str | None = None, tags: Sequence[str] = ()
     ) -> DataFrame:
-        """Publish the current version of another warehouse's table here, without copying its rows."""
-        columns = self.spark.catalog.listColumns(f"{source.database}.{name}")
-        self._register(name, source.location(name), description, tags, any(c.isPartition for c in columns))
+        """Publish the current version of another warehouse's table here, without copying its rows.
+
+        The source keeps that version until another one is adopted.
+        """
+        location = source.location(name)
+        source._held[location] += 1
+        self._register(name, location, description, tags, source._partition_columns(name))
+        owner, before = self._adopted.get(name, (source, None))
+        self._adopted[name] = source, location
+        if before:
+            owner._held[before] -= 1
+            owner._delete_old_versions(name)
         return self.read(name)
 
     def append(self, df: DataFrame, name: str) -> DataFrame:

@@ -12,6 +12,12 @@ from tillroll.session import shared_dir
 BROADCAST_ROWS = 1_000_000
 
 
+def file_system(spark: SparkSession, location: str):
+    """The Hadoop path of a location, and the file system that holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
 class ScratchTables:
     """Parquet tables that one job writes for itself.
 
@@ -25,14 +31,10 @@ class ScratchTables:
         self.spark = spark
         self.folder = f"{shared_dir(spark)}/scratch-{uuid4().hex}"
         self.stored = 0
-        path, files = self._file_system(self.folder)
+        path, files = file_system(self.spark, self.folder)
         files.mkdirs(path)
         files.deleteOnExit(path)
 
-    def _file_system(self, location: str):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(location)
-        return path, path.getFileSystem(self.spark._jsc.hadoopConfiguration())
-
     def store(self, df: DataFrame) -> DataFrame:
         """Compute ``df`` once; the returned table reads the written copy."""
         location = f"{self.folder}/{self.stored}"
@@ -45,7 +47,7 @@ class ScratchTables:
     def drop(self, *tables: DataFrame) -> None:
         """Delete stored tables; only those that this object wrote."""
         for table in tables:
-            path, files = self._file_system(table.scratch_location)
+            path, files = file_system(self.spark, table.scratch_location)
             files.delete(path, True)
 
 
