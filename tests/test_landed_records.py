@@ -92,3 +92,14 @@ def test_audit_counts_per_file(spark, sf01):
         assert row["status"] == ("LOADED" if not bad else "LOAD_FAILED")
         assert row["rows_loaded"] == (len(mine) if not bad else 0)
         assert row["error_limit"] == 1
+
+
+def test_an_unclosed_quote_stops_the_load_and_is_named(spark):
+    # A made-up file whose third line opens a quote that nothing closes.
+    lines = ["t_dat,price", "a,b", 'c,"d', *("e,f" for _ in range(60))]
+    table = spark.createDataFrame(
+        [("landing/sales/open.csv", number, line) for number, line in enumerate(lines, 1)], "file_name string, line_number bigint, line string"
+    ).withColumn("landed_at", F.current_timestamp())
+    assert landed.landed_records(table, block_lines=8, max_record_lines=61).count() == 2
+    with pytest.raises(SparkRuntimeException, match="landing/sales/open.csv line 3: a quote is still open 50 lines later"):
+        landed.landed_records(table, block_lines=8, max_record_lines=50).collect()

@@ -27,17 +27,17 @@ def _records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_sales_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """All sales shards as raw text rows; fails on the first malformed record."""
-    return loads.load_strict(_records(spark, data_dir), SALES_SOURCE)
+    return loads.load_strict(stored_once(_records(spark, data_dir)), SALES_SOURCE)
 
 
 def load_articles_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed catalogue files as raw article rows; fails on the first malformed record."""
-    return loads.load_strict(_records(spark, data_dir), ARTICLES_SOURCE)
+    return loads.load_strict(stored_once(_records(spark, data_dir)), ARTICLES_SOURCE)
 
 
 def load_customers_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed customer files as raw customer rows; fails on the first malformed record."""
-    return loads.load_strict(_records(spark, data_dir), CUSTOMERS_SOURCE)
+    return loads.load_strict(stored_once(_records(spark, data_dir)), CUSTOMERS_SOURCE)
 
 
 def load_audit_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,7 +152,7 @@ def upsert_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = RawTables.read(spark, data_dir)
     return upsert_customers(
         warehouse, business.bss_customers(stage.stg_customers(raw.customers)),
-        _records(spark, data_dir),
+        stored_once(_records(spark, data_dir)),
     )
 
 
@@ -175,7 +175,7 @@ def upsert_articles(warehouse: Warehouse, articles: DataFrame, records: DataFram
 def upsert_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = Warehouse.for_run(spark, "upsert_articles")
     raw = RawTables.read(spark, data_dir)
-    return upsert_articles(warehouse, stage.stg_articles(raw.articles), _records(spark, data_dir))
+    return upsert_articles(warehouse, stage.stg_articles(raw.articles), stored_once(_records(spark, data_dir)))
 
 
 def article_history_job(spark: SparkSession, data_dir: str) -> DataFrame:

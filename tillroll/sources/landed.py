@@ -31,6 +31,9 @@ from tillroll.schemas import RAW_ARTICLES_COLUMNS, RAW_CUSTOMERS_COLUMNS, RAW_SA
 # Lines per block of the running quote count.
 BLOCK_LINES = 4096
 
+# A record of more lines is taken for an unclosed quote, which would otherwise gather the rest of its file.
+MAX_RECORD_LINES = 10_000
+
 # Value the CSV reader turns into NULL. Only unquoted empty fields are NULL,
 # so this is set to a string that landed text does not contain.
 NO_NULL_MARKER = "\u0000"
@@ -59,12 +62,16 @@ def _quote_count(line: Column) -> Column:
     return F.length(line) - F.length(F.replace(line, F.lit('"'), F.lit("")))
 
 
-def landed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
+def landed_records(
+    lines: DataFrame, block_lines: int = BLOCK_LINES, max_record_lines: int = MAX_RECORD_LINES
+) -> DataFrame:
     """One row per CSV data record of every landed file.
 
     Columns: file_name, line_number (where the record starts), record (its
     lines joined by LF) and landed_at. Header records (line 1) are dropped. A
-    blank line is a record with one empty field.
+    blank line is a record with one empty field. Reading the result fails when a
+    record has more than ``max_record_lines`` lines, before they are gathered;
+    the error names the file and the line where the record starts.
     """
     block_window = Window.partitionBy("file_name").orderBy("block")
     earlier_blocks = block_window.rowsBetween(Window.unboundedPreceding, -1)
@@ -107,8 +114,12 @@ def landed_records(lines: DataFrame, block_lines: int = BLOCK_LINES) -> DataFram
             F.max("last_start").over(earlier_blocks).alias("start_before_block"),
         )
     )
+    start = F.coalesce(F.col("start_in_block"), F.col("start_before_block"))
+    unclosed = F.raise_error(F.concat(
+        F.col("file_name"), F.lit(" line "), start.cast("string"), F.lit(f": a quote is still open {max_record_lines} lines later")
+    ))
     assigned = starts.join(carried_starts, ["file_name", "block"]).withColumn(
-        "record_line", F.coalesce(F.col("start_in_block"), F.col("start_before_block"))
+        "record_line", F.when(F.col("line_number") - start >= max_record_lines, unclosed.cast("bigint")).otherwise(start)
     )
     records = assigned.groupBy("file_name", "record_line").agg(
         F.array_join(
