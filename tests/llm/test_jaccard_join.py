@@ -97,3 +97,31 @@ def test_no_rows_and_clashing_columns(spark):
 
 def test_a_text_without_words_has_no_shingles():
     assert len(shingles(None, 3)) == len(shingles(b" \t", 3)) == 0
+
+
+@pytest.mark.parametrize("seed", range(20))
+def test_links_of_a_block_join_what_all_pairs_join(seed):
+    draw = np.random.default_rng(seed)
+    sets = [np.unique(draw.integers(0, draw.integers(5, 40), draw.integers(0, 14)).astype(np.uint64)) for _ in range(30)]
+
+    def joined(links):
+        groups = [{i} for i in range(len(sets))]
+        for i, j in links:
+            if groups[i] is not groups[j]:
+                groups[i] |= groups[j]
+                for k in groups[j]:
+                    groups[k] = groups[i]
+        return groups
+
+    similar = lambda a, b: len(np.intersect1d(a, b)) * 100 >= 60 * len(np.union1d(a, b)) > 0
+    every = [(i, j) for i in range(len(sets)) for j in range(i) if similar(sets[i], sets[j])]
+    found = jaccard_join.similar_pairs(sets, 60)
+    assert set(found) <= {(j, i) for i, j in every} | set(every)
+    assert joined(found) == joined(every)
+
+
+def test_many_near_copies_are_joined_at_once():
+    draw = np.random.default_rng(1)
+    first = draw.integers(0, 1 << 62, 200, dtype=np.uint64)
+    copies = [np.unique(np.where(draw.random(200) < 0.03, draw.integers(0, 1 << 62, 200, dtype=np.uint64), first)) for _ in range(10_000)]
+    assert len(jaccard_join.similar_pairs(copies, 80)) == 9_999

@@ -23,10 +23,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.rows import connected_components, numbered
 from tillroll.llm.shingles import mixed, shingles, text_buffers
-from tillroll.scratch import ScratchTables, broadcast_if_few
+from tillroll.scratch import ScratchTables
 
 #: Shingles that one verification task holds of each of its two sides, about.
-BLOCK_SHINGLES = 3_000_000
+BLOCK_SHINGLES = 1_000_000
 #: A false candidate costs about as much as so many index entries.
 CANDIDATE_COST = 50.0
 #: A set that must index its empty segments meets all others that do.
@@ -156,10 +156,11 @@ def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int,
         "row_id", "size", F.coalesce("leader", "row_id").alias("leader")
     ))
     followers = scratch.store(led.where("row_id <> leader").select("row_id"))
-    entries = sets.join(broadcast_if_few(followers), "row_id", "left_anti").select("row_id", F.explode("entries").alias("entry"))
-    links = verified_links(texts, candidate_families(entries, scratch), led, words, percent, scratch)
+    entries = sets.join(followers, "row_id", "left_anti").select("row_id", F.explode("entries").alias("entry"))
+    # Stored first: comparing and joining in one stage would take two Python workers a core.
+    links = scratch.store(verified_links(texts, candidate_families(entries, scratch), led, words, percent, scratch))
     components = scratch.store(connected_components(links, scratch))
-    return led.join(broadcast_if_few(components), led["leader"] == components["node"], "left").select(
+    return led.join(components, led["leader"] == components["node"], "left").select(
         "row_id", "size", F.coalesce("component", "leader").alias("component")
     )
 
@@ -176,7 +177,7 @@ def candidate_families(entries: DataFrame, scratch: ScratchTables) -> DataFrame:
         .where("rows > 1")
     )
     crowded = scratch.store(shared.where("rows > 2").select("entry", "a"))
-    others = entries.join(broadcast_if_few(crowded), "entry").select("a", F.col("row_id").alias("b"))
+    others = entries.join(crowded, "entry").select("a", F.col("row_id").alias("b"))
     return scratch.store(connected_components(shared.select("a", "b").union(others), scratch))
 
 
@@ -199,7 +200,7 @@ def verified_links(
     )
     pairs = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other")
     members = (
-        texts.join(broadcast_if_few(placed), texts["row_id"] == placed["node"])
+        texts.join(placed, texts["row_id"] == placed["node"])
         .select("row_id", "text", "family", "block", pairs)
         .select("row_id", "text", "family", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
     )
@@ -220,40 +221,57 @@ def verified_links(
 def similar_pairs(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
     """Pairs that join the similar sets, at most one for each set less one.
 
-    The sets are taken one by one. Counting its elements' earlier owners gives
-    a set's overlap with all earlier sets at once.
+    Each set is first compared with the one that was first to have most of its
+    elements, which joins near copies at once. Only sets outside the largest
+    group are then compared with all others, by counting their elements' owners.
     """
     sizes = np.fromiter(map(len, sets), np.int64, len(sets))
-    if len(sets) < 2:
+    if not sizes.sum() or len(sets) < 2:
         return []
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    order = np.argsort(np.concatenate(sets), kind="stable")
-    values, owners = np.concatenate(sets)[order], owner[order]
-    first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]]))
-    group = np.cumsum(np.concatenate([[False], values[1:] != values[:-1]]))
-    # For each element, where its earlier owners start and end in ``owners``.
-    begin, end = np.empty_like(order), np.empty_like(order)
-    begin[order], end[order] = first[group], np.arange(len(order))
+    elements = np.concatenate(sets)
+    order = np.argsort(elements, kind="stable").astype(np.int32)
+    elements = elements[order]
+    new = np.concatenate([[True], elements[1:] != elements[:-1]])
+    owners = np.repeat(np.arange(len(sets), dtype=np.int32), sizes)[order]
+    # The number of each element, and where its owners start and end.
+    numbers = np.empty_like(order)
+    numbers[order] = np.cumsum(new, dtype=np.int32) - 1
+    starts = np.append(np.flatnonzero(new), len(order)).astype(np.int32)
+    del elements, order, new
+    at = np.concatenate([[0], np.cumsum(sizes)])
     parent = list(range(len(sets)))
+    links = []
 
     def root(node: int) -> int:
         while parent[node] != node:
             parent[node] = node = parent[parent[node]]
         return node
 
-    links, at = [], np.concatenate([[0], np.cumsum(sizes)])
-    for one in range(1, len(sets)):
-        lows, highs = begin[at[one] : at[one + 1]], end[at[one] : at[one + 1]]
-        counts = highs - lows
-        total = int(counts.sum())
-        if not total:
+    def link(one: int, other: int) -> None:
+        if (low := root(other)) != (high := root(one)):
+            parent[max(low, high)] = min(low, high)
+            links.append((other, one))
+
+    for one in np.flatnonzero(sizes).tolist():
+        first = owners[starts[numbers[at[one] : at[one + 1]]]]
+        first = first[first < one]
+        if len(first):
+            other = int(np.bincount(first).argmax())
+            places = np.searchsorted(sets[other], sets[one])
+            shared = int((sets[other][np.minimum(places, sizes[other] - 1)] == sets[one]).sum())
+            if 100 * shared >= percent * (sizes[one] + sizes[other] - shared):
+                link(one, other)
+    largest = int(np.bincount([root(one) for one in range(len(sets))]).argmax())
+    for one in np.flatnonzero(sizes).tolist():
+        if root(one) == root(largest):
             continue
-        earlier = owners[np.repeat(lows - np.cumsum(counts) + counts, counts) + np.arange(total)]
-        shared = np.bincount(earlier, minlength=one)[:one]
-        for other in np.flatnonzero(100 * shared >= percent * (sizes[:one] + sizes[one] - shared)):
-            if (low := root(int(other))) != (high := root(one)):
-                parent[max(low, high)] = min(low, high)
-                links.append((int(other), one))
+        own = numbers[at[one] : at[one + 1]]
+        counts = starts[own + 1] - starts[own]
+        places = np.repeat(starts[own] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+        shared = np.bincount(owners[places], minlength=len(sets))
+        for other in np.flatnonzero(100 * shared >= percent * (sizes + sizes[one] - shared)).tolist():
+            if shared[other]:
+                link(one, other)
     return links
 
 
@@ -263,7 +281,7 @@ def keep_one_of_similar(documents: DataFrame, words: int = 5, percent: int = 80)
     rows = numbered(documents, scratch)
     groups = similar_groups(rows, "text", words, percent, scratch)
     dropped = scratch.store(groups.where("row_id <> component").select("row_id"))
-    return rows.join(broadcast_if_few(dropped), "row_id", "left_anti").select("row.*")
+    return rows.join(dropped, "row_id", "left_anti").select("row.*")
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,4 +290,4 @@ def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = numbered(spark.read.parquet(f"{data_dir}/documents.parquet").select("doc_id", "text"), scratch)
     groups = scratch.store(similar_groups(rows, "text", 3, 90, scratch).join(rows.select("row_id", "row.doc_id"), "row_id"))
     smallest = scratch.store(groups.groupBy("component").agg(F.min("doc_id").alias("component_id")))
-    return groups.join(broadcast_if_few(smallest), "component").select("doc_id", F.col("size").alias("n_shingles"), "component_id")
+    return groups.join(smallest, "component").select("doc_id", F.col("size").alias("n_shingles"), "component_id")

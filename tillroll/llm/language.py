@@ -25,8 +25,6 @@ WORDS = re.compile(r"[^\W\d_]+")
 LONGEST = 4
 #: Labelled documents of each language that a model is fitted on, about.
 TRAINING_DOCUMENTS = 4_000
-#: Languages that a model can tell apart; the ones with most documents.
-MOST_LANGUAGES = 500
 #: Words that a model keeps, and as many n-grams; every language has the same share.
 MOST_ENTRIES = 4_000_000
 #: Scores that a worker remembers, over all words and languages.
@@ -84,14 +82,17 @@ def _grams(word: str, sizes: range) -> list[str]:
 def fit_languages(labelled: DataFrame, documents_per_language: int = TRAINING_DOCUMENTS, entries: int = MOST_ENTRIES) -> LanguageModel:
     """Fit on ``lang`` and ``text`` of a fixed random choice of documents, about so many of each language.
 
+    Equal texts are drawn together.
+
     Rows without a language or text teach nothing. The frequencies of all
     terms enter the totals. Each language keeps its most frequent words and
     n-grams, up to its share of ``entries``; all single letters are kept.
     """
     usable = labelled.where("lang is not null").select("lang", F.coalesce("text", F.lit("")).alias("text"))
     sizes = usable.groupBy("lang").agg(F.count("*").alias("rows"))
-    drawn = usable.withColumn("chance", F.rand(seed=0)).join(F.broadcast(sizes.orderBy(F.desc("rows")).limit(MOST_LANGUAGES)), "lang")
-    chosen = drawn.where(F.col("chance") * F.col("rows") < documents_per_language).select("lang", "text")
+    # Drawn by a digest of the text, so that the choice is the same however rows are split.
+    chance = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / F.lit(1 << 30)
+    chosen = usable.join(sizes, "lang").where(chance * F.col("rows") < documents_per_language).select("lang", "text")
     terms = (
         chosen.mapInArrow(_count_terms, "lang string, size int, term string, count long")
         .groupBy("size", "lang", "term").agg(F.sum("count").alias("count"))
@@ -108,7 +109,7 @@ def fit_languages(labelled: DataFrame, documents_per_language: int = TRAINING_DO
         .join(F.broadcast(numbers), "lang")
     )
     key = F.conv(F.substring(F.sha2(F.concat(F.col("size").cast("string"), "term").cast("binary"), 256), 1, 15), 16, 10).cast("long")
-    table = kept.select(key.alias("key"), F.col("number").cast("short"), F.col("count").cast("float"), (F.col("size") > 0).alias("gram")).toArrow()
+    table = kept.select(key.alias("key"), "number", F.col("count").cast("float"), (F.col("size") > 0).alias("gram")).toArrow()
     terms.unpersist()
     keys, number, count, gram = (column.to_numpy() for column in table.columns)
     unseen = np.zeros((LONGEST + 1, len(languages)))
