@@ -18,7 +18,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import connected_components, numbered
@@ -112,28 +112,31 @@ def _entries(elements: np.ndarray, band: int, plan: Scheme) -> np.ndarray:
     return np.concatenate([whole, mixed(content[place[left_out]] - values[left_out] + names[place[left_out]])])
 
 
+def _identify(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Batches of (row_id, text) to the size of each set and two sums that identify it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(text, words) for text in text_buffers(batch["text"])]
+            first = np.array([elements.sum(dtype=np.uint64) for elements in sets], np.uint64)
+            second = np.array([mixed(elements).sum(dtype=np.uint64) for elements in sets], np.uint64)
+            yield pa.RecordBatch.from_arrays(
+                [batch["row_id"], pa.array([len(elements) for elements in sets], pa.int64()), pa.array(first.view(np.int64)), pa.array(second.view(np.int64))],
+                ["row_id", "size", "first", "second"],
+            )
+
+    return run
+
+
 def _index(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Batches of (row_id, text) to each set's size, two sums that identify it, and its entries."""
+    """Batches of (row_id, text) to a row for each index entry of each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes, first, second, entries = [], [], [], []
-            for text in text_buffers(batch["text"]):
-                elements = shingles(text, words)
-                sizes.append(len(elements))
-                first.append(elements.sum(dtype=np.uint64))
-                second.append(mixed(elements).sum(dtype=np.uint64))
-                entries.append(index_entries(elements, percent).view(np.int64))
-            offsets = np.cumsum([0, *map(len, entries)], dtype=np.int32)
+            entries = [index_entries(shingles(text, words), percent).view(np.int64) for text in text_buffers(batch["text"])]
+            row_ids = np.repeat(batch["row_id"].to_numpy(), [len(own) for own in entries])
             yield pa.RecordBatch.from_arrays(
-                [
-                    batch["row_id"],
-                    pa.array(sizes, pa.int64()),
-                    pa.array(np.array(first, np.uint64).view(np.int64)),
-                    pa.array(np.array(second, np.uint64).view(np.int64)),
-                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(entries or [np.empty(0, np.int64)]))),
-                ],
-                ["row_id", "size", "first", "second", "entries"],
+                [pa.array(row_ids, pa.int64()), pa.array(np.concatenate([np.empty(0, np.int64), *entries]), pa.int64())], ["row_id", "entry"]
             )
 
     return run
@@ -149,14 +152,15 @@ def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int,
     """
     texts = rows.select("row_id", F.col("row").getField(text_column).alias("text"))
     sets = scratch.store(
-        texts.mapInArrow(_index(words, percent), "row_id long, size long, first long, second long, entries array<long>")
+        texts.mapInArrow(_identify(words), "row_id long, size long, first long, second long")
     )
     leaders = sets.where("size > 0").groupBy("size", "first", "second").agg(F.min("row_id").alias("leader"))
     led = scratch.store(sets.select("row_id", "size", "first", "second").join(leaders, ["size", "first", "second"], "left").select(
         "row_id", "size", F.coalesce("leader", "row_id").alias("leader")
     ))
     followers = scratch.store(led.where("row_id <> leader").select("row_id"))
-    entries = sets.join(followers, "row_id", "left_anti").select("row_id", F.explode("entries").alias("entry"))
+    # Entries take more room than the texts, so they are sent where they meet and never stored.
+    entries = texts.join(followers, "row_id", "left_anti").mapInArrow(_index(words, percent), "row_id long, entry long")
     # Stored first: comparing and joining in one stage would take two Python workers a core.
     links = scratch.store(verified_links(texts, candidate_families(entries, scratch), led, words, percent, scratch))
     components = scratch.store(connected_components(links, scratch))
@@ -168,17 +172,11 @@ def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int,
 def candidate_families(entries: DataFrame, scratch: ScratchTables) -> DataFrame:
     """``node`` and ``component`` of the rows that share index entries, directly or through others.
 
-    The ends of each entry's rows are linked by an aggregate that combines
-    before the shuffle. Entries of three rows or more link the rest in a join.
+    Every row of an entry is linked to its first one, in one pass over the sorted entries.
     """
-    shared = scratch.store(
-        entries.groupBy("entry")
-        .agg(F.min("row_id").alias("a"), F.max("row_id").alias("b"), F.count("*").alias("rows"))
-        .where("rows > 1")
-    )
-    crowded = scratch.store(shared.where("rows > 2").select("entry", "a"))
-    others = entries.join(crowded, "entry").select("a", F.col("row_id").alias("b"))
-    return scratch.store(connected_components(shared.select("a", "b").union(others), scratch))
+    in_entry = Window.partitionBy("entry").orderBy("row_id")
+    links = entries.select("row_id", F.first("row_id").over(in_entry).alias("a")).where("a <> row_id")
+    return scratch.store(connected_components(scratch.store(links.select("a", F.col("row_id").alias("b"))), scratch))
 
 
 def verified_links(
