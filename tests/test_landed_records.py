@@ -7,6 +7,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tillroll.plans import loads

@@ -148,7 +148,8 @@ def store_failures(
 ) -> DataFrame:
     """Write the violations of every check with failures to an audit table named after it.
 
-    An earlier audit table of the same check is replaced. Returns one row per
+    An earlier audit table of the same check is replaced, or dropped if the
+    check has no failures any more. Returns one row per
     stored check: check_name and rows_stored.
     """
     failing = {row["check_name"] for row in summary.where("failures > 0").collect()}
@@ -157,6 +158,8 @@ def store_failures(
         if check.name in failing:
             rows = audit.write_table(check.violations, check.name).count()
             stored.append((check.name, rows))
+        elif audit.exists(check.name):
+            audit.drop(check.name)
     return spark.createDataFrame(stored, "check_name string, rows_stored bigint")
 
 

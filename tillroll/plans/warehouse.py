@@ -94,7 +94,7 @@ class Warehouse:
     def _delete_old_versions(self, name: str) -> None:
         """Delete what this warehouse wrote of a table, except the newest versions and those that are held."""
         versions = self._written.get(name, [])
-        for location in versions[: -self.keep_versions]:
+        for location in versions[: max(0, len(versions) - self.keep_versions)]:
             if not self._held[location]:
                 path, files = file_system(self.spark, location)
                 files.delete(path, True)
@@ -182,6 +182,14 @@ class Warehouse:
             owner._delete_old_versions(name)
         return self.read(name)
 
+    def drop(self, name: str) -> None:
+        """Take a table out of the catalog; delete the versions that this warehouse wrote and nobody holds."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(name)}")
+        for location in self._written.pop(name, []):
+            if not self._held[location]:
+                path, files = file_system(self.spark, location)
+                files.delete(path, True)
+
     def append(self, df: DataFrame, name: str) -> DataFrame:
         """Append rows to a table, creating it on the first call.
 
