@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import business, reports, stage
+from tillroll.operators import business, buyers, reports, stage
 from tillroll.plans import build
+from tillroll.plans.folder_table import FolderTable
 from tillroll.plans.models import BusinessModels, ReportSettings, StageModels
 from tillroll.plans.warehouse import Warehouse
 from tillroll.scratch import ScratchTables
@@ -214,6 +215,22 @@ def sales_trend_by_channel_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.sales_trend_by_channel(_models(spark, data_dir).monthly_sales())
 
 
+def buyers_by_period_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store a sketch of the buyers of every month, channel and product, and count all longer and wider groups from it."""
+    monthly = monthly_buyers_table(Warehouse.for_run(spark, "buyers_by_period"))
+    monthly.replace(buyers.monthly_buyers(_models(spark, data_dir).sales))
+    return buyers.buyers_by_period(monthly.rows())
+
+
+def monthly_buyers_table(warehouse: Warehouse) -> FolderTable:
+    """The stored sketches in month folders; a new or changed month replaces its own folder only."""
+    return FolderTable(warehouse, "monthly_buyers", ["sales_year", "sales_month"], ["product_reference"])
+
+
+def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return buyers.products_bought_together(_models(spark, data_dir).sales, ScratchTables(spark))
+
+
 # Builds.
 
 def full_build_job(spark: SparkSession, data_dir: str) -> DataFrame:

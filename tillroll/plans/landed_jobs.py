@@ -201,6 +201,28 @@ def article_history_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sales_with_article_version(spark: SparkSession, data_dir: str, versions: DataFrame) -> DataFrame:
+    """Write every sale, those of landed files included, with its article as ``versions`` describe it on that day."""
+    raw = RawTables.read(spark, data_dir)
+    sales = loads.current_sales(raw.sales, [read_landed_lines(spark, data_dir), read_relanded_lines(spark, data_dir)])
+    channels = business.bss_sales_channels(stage.stg_sales_channels(raw.sales_channels))
+    return Warehouse.for_run(spark, "sales_with_article_version").write_table(
+        history.with_article_version(stage.stg_sales(sales), versions, channels), "sales_with_article_version",
+        description="sales with the catalogue data of their day",
+    )
+
+
+def sales_restatements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each landing of sales files changed the monthly figures published before it."""
+    raw = RawTables.read(spark, data_dir)
+    articles = business.bss_articles(stage.stg_articles(raw.articles))
+    channels = business.bss_sales_channels(stage.stg_sales_channels(raw.sales_channels))
+    landings, rows = loads.sales_landings([read_landed_lines(spark, data_dir), read_relanded_lines(spark, data_dir)])
+    arrival = ["file_name", "landed_at"]
+    landed_facts = business.bss_sales(stage.stg_sales(rows, keep=arrival), articles, channels, keep=arrival)
+    return history.sales_restatements(business.bss_sales(stage.stg_sales(raw.sales), articles, channels), landed_facts, landings)
+
+
 def incremental_sales_fact(
     warehouse: Warehouse, raw: RawTables, records: DataFrame
 ) -> DataFrame:

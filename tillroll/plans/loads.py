@@ -9,11 +9,15 @@ version and never append twice.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.schemas import RAW_SALES_COLUMNS
 from tillroll.sources import landed
-from tillroll.sources.landed import LANDED_SOURCES, LandedSource
+from tillroll.sources.landed import LANDED_SOURCES, SALES_SOURCE, LandedSource
 
 
 class MalformedRecordError(ValueError):
@@ -90,6 +94,28 @@ def load_audit(lines: DataFrame, records: DataFrame, sources=LANDED_SOURCES) ->
     )
 
 
+def sales_landings(deliveries: Sequence[DataFrame]) -> tuple[DataFrame, DataFrame]:
+    """Each landing of each sales file, and the well-formed records of all landings.
+
+    ``deliveries`` are tables of lines, each with one landing of a file at
+    most. A landing without a well-formed record is listed too, since it still
+    replaces what the file held before.
+    """
+    landings, rows = [], []
+    for lines in deliveries:
+        of_sales = lines.where(F.col("file_name").startswith(SALES_SOURCE.prefix)).withColumn("landed_at", F.col("landed_at").cast("timestamp_ntz"))
+        landings.append(of_sales.select("file_name", "landed_at").distinct())
+        rows.append(landed.parsed_rows(landed.landed_records(of_sales), SALES_SOURCE))
+    return reduce(DataFrame.unionByName, landings).distinct(), reduce(DataFrame.unionByName, rows)
+
+
+def current_sales(raw_sales: DataFrame, deliveries: Sequence[DataFrame]) -> DataFrame:
+    """The raw sales history and the records of each landed file's latest landing."""
+    landings, rows = sales_landings(deliveries)
+    latest = landings.groupBy("file_name").agg(F.max("landed_at").alias("landed_at"))
+    return raw_sales.select(*RAW_SALES_COLUMNS).unionByName(rows.join(latest, ["file_name", "landed_at"], "left_semi").select(*RAW_SALES_COLUMNS))
+
+
 def source_summary(lines: DataFrame, records: DataFrame, source: LandedSource) -> tuple[int, int, int]:
     """Files, records and malformed records of one source, from one aggregate."""
     files = lines.where(F.col("file_name").startswith(source.prefix)).select("file_name").distinct()
