@@ -172,6 +172,24 @@ def test_every_text_that_had_a_part_first_is_named(spark):
     assert parts(6) == {5: (0, 4_000)}
 
 
+def test_texts_keep_all_but_repeated_passages(spark):
+    rng = np.random.default_rng(5)
+    one, two = ("".join(rng.choice(list("abcdefgh "), 200)) for _ in range(2))
+    texts = [f"1{one}1", f"2{two}2", f"x{one}yz{two}", one + two, None, "", "short"]
+    table = spark.createDataFrame([(text, "taken", i) for i, text in enumerate(texts)], "text string, spans string, row_id long").coalesce(1)
+    found = chunk_dedup.remove_repeated_passages(table)
+    assert found.columns == table.columns
+    assert {r["row_id"]: r["text"] for r in found.collect()} == dict(enumerate([*texts[:2], "xyz", "", None, "", "short"]))
+    assert chunk_dedup.remove_repeated_passages(table.limit(0)).count() == 0
+
+
+def test_an_insertion_changes_only_the_chunks_around_it():
+    text = "".join(np.random.default_rng(6).choice(list("abcdefgh "), 5_000))
+    digests = lambda one: set(chunk_dedup.chunks(one)[2].tolist())
+    before, after = digests(text), digests(text[:2_500] + "new" + text[2_500:])
+    assert len(before) > 150 and len(before - after) <= 12
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(7, i) for i in range(8, 40)] + [(3, 3)]
     table = spark.createDataFrame(edges, "a long, b long").repartition(8)

@@ -1,10 +1,11 @@
-"""Passages that repeat across texts, by anchors that their content chooses.
-
-In each ``SPAN`` neighbouring places of a text, the one whose next ``SPAN``
-characters hash lowest is an anchor. So texts that share a passage of
-``PASSAGE_CHARS`` share an anchor in it, wherever it stands. Each anchor is
-matched with its first place, and matches are extended to both sides by
-comparing the texts.
+"""Passages that repeat across texts, by chunks that their content defines.
+
+A gear hash of the next few characters picks the cuts: in each ``CUT_PLACES``
+places in a row, the lowest one is a cut. A chunk runs from a cut to the first
+cut at least ``CHUNK_CHARS`` on, so an insertion changes only the chunks around
+it. Texts that share ``PASSAGE_CHARS`` characters share a whole chunk there,
+wherever it stands. Each chunk is matched by its digest with the first place
+that has it, and matches are extended to both sides by comparing the texts.
 """
 
 from __future__ import annotations
@@ -12,61 +13,77 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import numbered
-from tillroll.llm.shingles import rolling_hashes, text_buffers
-from tillroll.scratch import ScratchTables, broadcast_if_few
-
-#: Characters that an anchor's hash covers, and places of which one is an anchor. Neighbouring anchors touch or overlap.
-SPAN = 60
-#: Characters from which repeated text is a passage; two texts that share so many share an anchor.
-PASSAGE_CHARS = 2 * SPAN
+from tillroll.llm.shingles import mixed, span_hashes, text_buffers
+from tillroll.scratch import ScratchTables
+
+#: Characters that a gear hash covers; each shifts the ones before it by four bits out of 64.
+GEAR_CHARS = 16
+#: Places in a row of which one is a cut.
+CUT_PLACES = 38
+#: Characters that a chunk has at least.
+CHUNK_CHARS = 30
+#: Characters from which repeated text is a passage; two texts that share so many share a chunk.
+PASSAGE_CHARS = GEAR_CHARS + 2 * CUT_PLACES + CHUNK_CHARS - 2
+#: Characters by which spans of one passage overlap.
+OVERLAP = PASSAGE_CHARS // 2
+
+
+def gear_hashes(letters: np.ndarray) -> np.ndarray:
+    """The gear hash of the ``GEAR_CHARS`` characters from each place on."""
+    hashes, width = mixed(letters + np.uint64(1)), 1
+    while width < GEAR_CHARS:
+        hashes = (hashes[:-width] << np.uint64(4 * width)) + hashes[width:]
+        width *= 2
+    return hashes
 
 
 def _extremes(values: np.ndarray, choose: np.ufunc) -> np.ndarray:
-    """The lowest or highest of each ``SPAN`` values in a row."""
+    """The lowest or highest of each ``CUT_PLACES`` values in a row."""
     width = 1
-    while width < SPAN:
-        step = min(width, SPAN - width)
+    while width < CUT_PLACES:
+        step = min(width, CUT_PLACES - width)
         values = choose(values[:-step], values[step:])
         width += step
     return values
 
 
-def anchors(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Places and hashes of a text's anchors; none in texts of under ``PASSAGE_CHARS - 1`` characters.
+def chunks(text: str) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, stops and digests of a text's chunks; none in texts of under ``PASSAGE_CHARS`` characters.
 
-    Where the same anchor comes again and again, as in a line of dashes, about
-    one in ``SPAN // 2`` characters is kept.
+    Every cut starts a chunk, so chunks overlap. Where the same chunk comes
+    again and again, as in a line of dashes, only enough of them are kept to
+    cover the text.
     """
     letters = np.frombuffer(text.encode("utf-32-le"), "<u4")
-    if len(letters) < 2 * SPAN - 1:
-        return np.empty(0, np.int64), np.empty(0, np.uint64)
-    hashes = rolling_hashes(letters, SPAN)
-    lowest = _extremes(hashes, np.minimum)
-    edge = np.zeros(SPAN - 1, np.uint64)
-    places = np.flatnonzero(hashes == _extremes(np.concatenate([edge, lowest, edge]), np.maximum))
-    found = hashes[places]
-    fresh = np.append(True, (found[1:] != found[:-1]) | (np.diff(places) > SPAN))
-    first = places[np.maximum.accumulate(np.where(fresh, np.arange(len(places)), 0))]
-    part = (places - first) // (SPAN // 2)
-    kept = fresh | np.append(True, part[1:] != part[:-1]) | np.append(fresh[1:], True)
-    return places[kept], found[kept]
-
-
-def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if len(letters) < PASSAGE_CHARS:
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
+    hashes = gear_hashes(letters)
+    edge = np.zeros(CUT_PLACES - 1, np.uint64)
+    cuts = np.flatnonzero(hashes == _extremes(np.concatenate([edge, _extremes(hashes, np.minimum), edge]), np.maximum))
+    following = np.searchsorted(cuts, cuts + CHUNK_CHARS)
+    starts = cuts[following < len(cuts)]
+    stops = cuts[following[: len(starts)]]
+    digests = span_hashes(letters, starts, stops)
+    fresh = np.append(True, (digests[1:] != digests[:-1]) | (starts[1:] > stops[:-1]))[: len(starts)]
+    first = starts[np.maximum.accumulate(np.where(fresh, np.arange(len(starts)), 0))]
+    part = (starts - first) // CHUNK_CHARS
+    kept = fresh | np.append(True, part[1:] != part[:-1])[: len(starts)] | np.append(fresh[1:], True)[: len(starts)]
+    return starts[kept], stops[kept], digests[kept]
+
+
+def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        rows, places, hashes = [np.empty(0, np.int64)], [np.empty(0, np.int64)], [np.empty(0, np.uint64)]
-        for row_id, text in zip(batch["row_id"].to_pylist(), text_buffers(batch["text"]), strict=True):
-            found = anchors(_decoded(text))
-            rows.append(np.full(len(found[0]), row_id))
-            places.append(found[0])
-            hashes.append(found[1])
-        columns = np.concatenate(rows), np.concatenate(places).astype(np.int32), np.concatenate(hashes).view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["row_id", "place", "hash"])
+        found = [chunks(_decoded(text)) for text in text_buffers(batch["text"])]
+        row_ids = np.repeat(batch["row_id"].to_numpy(), [len(starts) for starts, _, _ in found])
+        joined = [np.concatenate([np.empty(0, kind), *(one[i] for one in found)]) for i, kind in enumerate((np.int64, np.int64, np.uint64))]
+        columns = row_ids, joined[0].astype(np.int32), (joined[1] - joined[0]).astype(np.int32), joined[2].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["row_id", "place", "chars", "digest"])
 
 
 def _decoded(text: bytes) -> str:
@@ -79,7 +96,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = []
         for row_id, data, places in zip(batch["row_id"].to_pylist(), text_buffers(batch["text"]), batch["places"].to_pylist(), strict=True):
             text = _decoded(data)
-            found += [(row_id, place, text[max(0, place - SPAN) : place], text[place : place + 2 * SPAN]) for place in places]
+            found += [(row_id, place, text[max(0, place - OVERLAP) : place], text[place : place + PASSAGE_CHARS + 2]) for place in places]
         columns = zip(*found, strict=True) if found else [[]] * 4
         kinds = pa.int64(), pa.int32(), pa.string(), pa.string()
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["row_id", "place", "before", "after"])
@@ -91,13 +108,13 @@ def _shared(one: str, other: str) -> int:
 
 
 def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Matched anchors with the text around them that matches too; other texts with the same hash are left out."""
+    """Matched chunks with the text around them that matches too; other texts with the same digest are left out."""
     for batch in batches:
         starts, stops = [], []
         for place, *texts in zip(*(batch[name].to_pylist() for name in ("place", "before", "first_before", "after", "first_after")), strict=True):
             after = _shared(texts[2], texts[3])
             starts.append(place - _shared(texts[0][::-1], texts[1][::-1]))
-            stops.append(place + after if after >= SPAN else None)
+            stops.append(place + after if after >= CHUNK_CHARS else None)
         table = pa.RecordBatch.from_arrays(
             [batch["row_id"], batch["first_row"], batch["shift"], batch["run"], pa.array(starts, pa.int32()), pa.array(stops, pa.int32())],
             ["row_id", "first_row", "shift", "run", "start", "stop"],
@@ -106,10 +123,10 @@ def _extended(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _joined(spans: DataFrame, keys: list[str], overlap: int, name: str) -> DataFrame:
-    """Number, for each of ``keys``, the groups of spans that overlap by ``overlap`` characters or more."""
+    """Number, for each of ``keys``, the groups of spans that overlap by ``overlap`` characters or more, or lie in others."""
     in_order = Window.partitionBy(*keys).orderBy("start", "stop")
     reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    apart = spans.withColumn(name, F.coalesce(F.col("start") > reached - overlap, F.lit(True)).cast("int"))
+    apart = spans.withColumn(name, F.coalesce((F.col("start") > reached - overlap) & (F.col("stop") > reached), F.lit(True)).cast("int"))
     return apart.withColumn(name, F.sum(name).over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
 
 
@@ -122,22 +139,21 @@ def repeated_passages(rows: DataFrame, text_column: str, scratch: ScratchTables,
     overlap. ``passage_chars`` applies to all repeated text in a row, whoever
     had it first. Null and empty texts have no passages.
 
-    An anchor is compared with its first place only. So a passage of under
-    ``2 * PASSAGE_CHARS`` characters can be missed if all its anchors stand in
+    A chunk is compared with its first place only. So a passage of under
+    ``2 * PASSAGE_CHARS`` characters can be missed if all its chunks stand in
     still earlier texts that go on differently.
     """
     texts = rows.select("row_id", F.col("row").getField(text_column).alias("text"))
-    found = scratch.store(texts.mapInArrow(_anchors, "row_id long, place int, hash long"))
-    place = F.struct("row_id", "place")
-    origins = scratch.store(found.groupBy("hash").agg(F.min(place).alias("origin"), F.count("*").alias("places")).where("places > 1").drop("places"))
-    repeats = found.join(broadcast_if_few(origins), "hash").where(place != F.col("origin")).select(
-        "row_id", F.col("origin.row_id").alias("first_row"), (F.col("place") - F.col("origin.place")).alias("shift"),
-        F.col("place").alias("start"), (F.col("place") + SPAN).alias("stop"),
-    )
+    found = texts.mapInArrow(_chunks, "row_id long, place int, chars int, digest long")
+    # One pass over the sorted chunks finds each one's first place; the chunks are sent once and never stored.
+    so_far = Window.partitionBy("digest").orderBy("row_id", "place").rowsBetween(Window.unboundedPreceding, 0)
+    first_place = F.first("place").over(so_far)
+    repeats = found.select("row_id", "place", "chars", F.first("row_id").over(so_far).alias("first_row"), first_place.alias("first_place")).where(
+        "row_id <> first_row or place <> first_place"
+    ).select("row_id", "first_row", F.expr("place - first_place").alias("shift"), F.col("place").alias("start"), F.expr("place + chars").alias("stop"))
     match = ["row_id", "first_row", "shift"]
     runs = _joined(repeats, match, 0, "run").groupBy(*match, "run").agg(F.array_distinct(F.array(F.min("start"), F.max("start"))).alias("ends"))
     ends = scratch.store(runs.select(*match, "run", F.explode("ends").alias("place")))
-    scratch.drop(found, origins)
     wanted = ends.select("row_id", "place").union(ends.select("first_row", F.col("place") - F.col("shift")))
     around = texts.join(wanted.groupBy("row_id").agg(F.collect_set("place").alias("places")), "row_id")
     around = scratch.store(around.mapInArrow(_surroundings, "row_id long, place int, before string, after string"))
@@ -148,7 +164,7 @@ def repeated_passages(rows: DataFrame, text_column: str, scratch: ScratchTables,
     bounds = F.min("start").alias("start"), F.max("stop").alias("stop")
     extended = both.mapInArrow(_extended, "row_id long, first_row long, shift int, run long, start int, stop int")
     spans = extended.groupBy(*match, "run").agg(*bounds)
-    spans = _joined(spans, ["row_id", "first_row"], SPAN, "group").groupBy("row_id", "first_row", "group").agg(*bounds)
+    spans = _joined(spans, ["row_id", "first_row"], OVERLAP, "group").groupBy("row_id", "first_row", "group").agg(*bounds)
     whole = Window.partitionBy("row_id", "stretch")
     return (
         _joined(spans, ["row_id"], 0, "stretch")
@@ -158,6 +174,38 @@ def repeated_passages(rows: DataFrame, text_column: str, scratch: ScratchTables,
     )
 
 
+def _without(texts: pd.Series, spans: pd.Series) -> pd.Series:
+    """Each text without its spans, which may overlap."""
+
+    def cut(text: str | None, own) -> str | None:
+        if text is None or own is None:
+            return text
+        parts, end = [], 0
+        for start, stop in sorted((span["start"], span["stop"]) for span in own):
+            parts.append(text[end:start] if start > end else "")
+            end = max(end, stop)
+        return "".join(parts) + text[end:]
+
+    return pd.Series([cut(text, own) for text, own in zip(texts, spans, strict=True)], dtype=object)
+
+
+def remove_repeated_passages(documents: DataFrame, text_column: str = "text", passage_chars: int = PASSAGE_CHARS) -> DataFrame:
+    """``documents`` in their own columns, each text without the passages that an earlier place has.
+
+    The first place of a passage keeps it, so nothing is lost from the corpus.
+    Texts that only repeat others become empty; null texts stay null.
+    """
+    scratch = ScratchTables(documents.sparkSession)
+    rows = numbered(documents, scratch)
+    spans = repeated_passages(rows, text_column, scratch, passage_chars)
+    listed = scratch.store(spans.groupBy("row_id").agg(F.collect_set(F.struct("start", "stop")).alias("spans")))
+    without = F.pandas_udf(_without, "string")
+    shorter = without(F.col("row").getField(text_column), F.col("spans")).alias(text_column)
+    return rows.join(listed, "row_id", "left").select(
+        *(shorter if name == text_column else F.col("row").getField(name).alias(name) for name in documents.columns)
+    )
+
+
 def document_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every repeated passage of every document, with the document that has it first."""
     scratch = ScratchTables(spark)

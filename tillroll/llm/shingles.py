@@ -53,10 +53,10 @@ def word_hashes(text: bytes) -> np.ndarray:
     return mixed((sums[ends - 1] - before) * _powers_of(INVERSE, len(data))[starts])
 
 
-def rolling_hashes(letters: np.ndarray, length: int) -> np.ndarray:
-    """A 64-bit hash of each ``length`` values in a row, from two running sums as in ``word_hashes``."""
+def span_hashes(letters: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the values from each start up to its stop, from running sums as in ``word_hashes``."""
     sums = np.append(np.uint64(0), np.cumsum(mixed(letters + np.uint64(1)) * _powers_of(BASE, len(letters))))
-    return mixed((sums[length:] - sums[:-length]) * _powers_of(INVERSE, len(letters))[: len(letters) - length + 1])
+    return mixed((sums[stops] - sums[starts]) * _powers_of(INVERSE, len(letters))[starts])
 
 
 def shingles(text: bytes | None, words: int) -> np.ndarray:
