@@ -30,6 +30,8 @@ CUT_PLACES = 38
 CHUNK_CHARS = 30
 #: Characters from which repeated text is a passage; two texts that share so many share a chunk.
 PASSAGE_CHARS = GEAR_CHARS + 2 * CUT_PLACES + CHUNK_CHARS - 2
+#: A chunk's start and length travel as one number, ``start * MOST_CHARS + length``; lengths stay below this.
+MOST_CHARS = 128
 #: Characters by which spans of one passage overlap.
 OVERLAP = PASSAGE_CHARS // 2
 
@@ -82,8 +84,8 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found = [chunks(_decoded(text)) for text in text_buffers(batch["text"])]
         row_ids = np.repeat(batch["row_id"].to_numpy(), [len(starts) for starts, _, _ in found])
         joined = [np.concatenate([np.empty(0, kind), *(one[i] for one in found)]) for i, kind in enumerate((np.int64, np.int64, np.uint64))]
-        columns = row_ids, joined[0].astype(np.int32), (joined[1] - joined[0]).astype(np.int32), joined[2].view(np.int64)
-        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["row_id", "place", "chars", "digest"])
+        columns = row_ids, joined[0] * MOST_CHARS + joined[1] - joined[0], joined[2].view(np.int64)
+        yield pa.RecordBatch.from_arrays([pa.array(column) for column in columns], ["row_id", "spot", "digest"])
 
 
 def _decoded(text: bytes) -> str:
@@ -96,7 +98,7 @@ def _surroundings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         found = []
         for row_id, data, places in zip(batch["row_id"].to_pylist(), text_buffers(batch["text"]), batch["places"].to_pylist(), strict=True):
             text = _decoded(data)
-            found += [(row_id, place, text[max(0, place - OVERLAP) : place], text[place : place + PASSAGE_CHARS + 2]) for place in places]
+            found += [(row_id, place, text[max(0, place - CUT_PLACES) : place], text[place : place + PASSAGE_CHARS + 2]) for place in places]
         columns = zip(*found, strict=True) if found else [[]] * 4
         kinds = pa.int64(), pa.int32(), pa.string(), pa.string()
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)], ["row_id", "place", "before", "after"])
@@ -144,13 +146,14 @@ def repeated_passages(rows: DataFrame, text_column: str, scratch: ScratchTables,
     still earlier texts that go on differently.
     """
     texts = rows.select("row_id", F.col("row").getField(text_column).alias("text"))
-    found = texts.mapInArrow(_chunks, "row_id long, place int, chars int, digest long")
+    found = texts.mapInArrow(_chunks, "row_id long, spot long, digest long")
     # One pass over the sorted chunks finds each one's first place; the chunks are sent once and never stored.
-    so_far = Window.partitionBy("digest").orderBy("row_id", "place").rowsBetween(Window.unboundedPreceding, 0)
-    first_place = F.first("place").over(so_far)
-    repeats = found.select("row_id", "place", "chars", F.first("row_id").over(so_far).alias("first_row"), first_place.alias("first_place")).where(
-        "row_id <> first_row or place <> first_place"
-    ).select("row_id", "first_row", F.expr("place - first_place").alias("shift"), F.col("place").alias("start"), F.expr("place + chars").alias("stop"))
+    so_far = Window.partitionBy("digest").orderBy("row_id", "spot").rowsBetween(Window.unboundedPreceding, 0)
+    matched = found.select("row_id", "spot", F.first("row_id").over(so_far).alias("first_row"), F.first("spot").over(so_far).alias("first_spot"))
+    start, first_start = ((F.shiftright(name, MOST_CHARS.bit_length() - 1)).cast("int") for name in ("spot", "first_spot"))
+    repeats = matched.where("row_id <> first_row or spot <> first_spot").select(
+        "row_id", "first_row", (start - first_start).alias("shift"), start.alias("start"), (start + (F.col("spot") % MOST_CHARS).cast("int")).alias("stop")
+    )
     match = ["row_id", "first_row", "shift"]
     runs = _joined(repeats, match, 0, "run").groupBy(*match, "run").agg(F.array_distinct(F.array(F.min("start"), F.max("start"))).alias("ends"))
     ends = scratch.store(runs.select(*match, "run", F.explode("ends").alias("place")))
