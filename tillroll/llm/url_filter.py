@@ -8,7 +8,7 @@ personalised PageRanks over host edges.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.scratch import ScratchTables
@@ -62,8 +62,9 @@ def spread(seeds: DataFrame, edges: DataFrame, scratch: ScratchTables) -> DataFr
     most ``DAMPING`` times as much as the one before. Rank that meets no edge is lost; only comparisons
     of ranks matter.
     """
-    total = F.sum("seed").over(Window.partitionBy())
-    start = scratch.store(seeds.where("seed > 0").select("host", (F.col("seed") / total).alias("rank")))
+    seeds = scratch.store(seeds.where("seed > 0"))
+    total = seeds.agg(F.sum("seed")).first()[0] or 1
+    start = scratch.store(seeds.select("host", (F.col("seed") / F.lit(total)).alias("rank")))
     ranks = start
     while True:
         moved = ranks.join(edges, ranks["host"] == edges["source"]).select(F.col("target").alias("host"), (F.col("rank") * F.col("share") * DAMPING).alias("rank"))
