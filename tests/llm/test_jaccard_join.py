@@ -125,3 +125,36 @@ def test_many_near_copies_are_joined_at_once():
     first = draw.integers(0, 1 << 62, 200, dtype=np.uint64)
     copies = [np.unique(np.where(draw.random(200) < 0.03, draw.integers(0, 1 << 62, 200, dtype=np.uint64), first)) for _ in range(10_000)]
     assert len(jaccard_join.similar_pairs(copies, 80)) == 9_999
+
+
+def test_sketches_never_rule_out_similar_sets():
+    draw = np.random.default_rng(2)
+    for size in [*range(1, 40), 100, 333, 5000]:
+        for percent in (90, 80, 60):
+            pool = draw.integers(0, 2**63, 3 * size, dtype=np.uint64)
+            shared = -(-percent * size // 100)
+            one, two = pool[:size], np.concatenate([pool[:shared], pool[size : size + draw.integers(0, size - shared + 1)]])
+            similar = 100 * shared >= percent * (len(one) + len(two) - shared)
+            found = jaccard_join.may_be_similar(jaccard_join.sketch(one), len(one), jaccard_join.sketch(two), len(two), percent)
+            assert found or not similar
+            if size >= 100:
+                other = jaccard_join.sketch(pool[size : 2 * size])
+                assert not jaccard_join.may_be_similar(jaccard_join.sketch(one), size, other, size, percent)
+
+
+def test_texts_with_a_common_passage_form_no_family(spark):
+    rng = random.Random(4)
+    passage = " ".join(f"p{i}" for i in range(60))
+    texts = [f"{passage} {' '.join(f'w{rng.randrange(10**6)}' for _ in range(60))}" for _ in range(60)]
+    texts.append(f"{texts[0]} more")
+    scratch = ScratchTables(spark)
+    plain = spark.createDataFrame(list(enumerate(texts)), "row_id long, text string")
+    sets = scratch.store(plain.mapInArrow(jaccard_join._identify(5), "row_id long, size long, first long, second long, sketch binary"))
+    entries = plain.mapInArrow(jaccard_join._index(5, lambda elements: jaccard_join.index_entries(elements, 80)), "row_id long, entry long")
+    families = jaccard_join.candidate_families(entries, sets, 80, scratch)
+    assert sorted(map(tuple, families.collect())) == [(0, 0), (60, 0)]
+
+
+def test_crowded_entries_lose_no_link(spark, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "PAIRED_SETS", 3)
+    test_components_equal_those_of_all_pairs(spark, 5, 80)

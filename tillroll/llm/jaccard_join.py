@@ -1,20 +1,19 @@
 """Documents linked by the Jaccard similarity of their word shingles.
 
-Two sets of at least the given similarity differ in few elements. Cut the
-universe of shingles by hash into more segments than that, and the two sets
-agree in at least one segment. So each set is indexed by the content of its
-segments, and sets that share an entry are candidates. How many segments
-there are depends on the size of the sets, in bands. In some segments one
-difference may be allowed: they are also indexed with each element left out,
-and then count twice. A cost model picks how many, for each band. Candidates
-are verified on their whole sets, so no link is missed and none is wrong.
+Put all shingles in one order. Two sets of at least the given similarity then
+share one of their first few elements, so each set is indexed by those. Any
+order will do. Here shingles that many texts hold come last, so that texts
+with a common passage rarely meet for that alone. Sets that share an index
+entry are candidates. A bit sketch of each set gives the least number of
+elements in which two of them differ, which rules out most false candidates.
+The others are verified on their whole sets, so no link is missed and none is
+wrong.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -27,113 +26,84 @@ from tillroll.scratch import ScratchTables
 
 #: Shingles that one verification task holds of each of its two sides, about.
 BLOCK_SHINGLES = 3_000_000
-#: A false candidate costs about as much as so many index entries.
-CANDIDATE_COST = 50.0
-#: A set that must index its empty segments meets all others that do.
-CROWD_COST = 10_000.0
+#: Texts that common shingles are looked for in: this share of all, and no more than so many.
+SAMPLED_SHARE, SAMPLED_TEXTS = 1 / 16, 20_000
+#: Common shingles that are told apart from rare ones.
+COMMON_SHINGLES = 500_000
+#: Sets of an index entry that are compared in pairs; those of a larger entry are verified together.
+PAIRED_SETS = 100
 
 
 @dataclass(frozen=True)
-class Scheme:
-    """How sets of one size band are indexed.
+class CommonShingles:
+    """Shingles found in several sampled texts, sorted, and how many texts had each."""
 
-    ``blanks`` is the number of extra segments: a set with no more empty
-    segments than that need not index them.
-    """
+    shingles: np.ndarray
+    texts: np.ndarray
+
+
+NONE_COMMON = CommonShingles(np.empty(0, np.uint64), np.empty(0, np.int64))
 
-    low: int
-    high: int
-    exact: int
-    tolerant: int
-    blanks: int
-
-
-@lru_cache(maxsize=256)
-def band_starts(percent: int, most: int) -> tuple[int, ...]:
-    """First set size of each band; similar sets are in the same or in neighbouring bands."""
-    starts, growth = [1], max(1.5, 100 / percent)
-    while starts[-1] <= most:
-        starts.append(int(starts[-1] * growth) + 1)
-    return tuple(starts)
-
-
-@lru_cache(maxsize=256)
-def scheme(low: int, high: int, percent: int) -> Scheme:
-    """The cheapest split for sets of ``low`` to ``high`` elements, as index entries and false candidates go."""
-    differences = (100 - percent) * 2 * high // (100 + percent)
-    size, best = (low + high) / 2, None
-    for tolerant in {0, (differences + 1) // 4, (differences + 2) // 2}:
-        for blanks in range(4 + differences // 8):
-            exact = max(0, differences + 1 + blanks - 2 * tolerant)
-            part = size / (exact + tolerant)
-            chance = np.exp(-part)
-            crowded = _more_than(blanks, chance * (exact + 2 * tolerant * (1 + part)))
-            alike = 0.5**part
-            cost = CROWD_COST * crowded + exact * (1 + CANDIDATE_COST * alike)
-            cost += tolerant * (1 + part + CANDIDATE_COST * alike * (1 + 2 * part))
-            if best is None or cost < best[0]:
-                best = cost, Scheme(low, high, exact, tolerant, blanks)
-    return best[1]
-
-
-def _more_than(count: int, mean: float) -> float:
-    """The chance of more than ``count`` rare events."""
-    terms = np.cumprod([np.exp(-mean), *(mean / i for i in range(1, count + 1))])
-    return max(0.0, 1 - terms.sum())
-
-
-def index_entries(elements: np.ndarray, percent: int) -> np.ndarray:
-    """The entries of one set, in its own band and, if it can reach it, in the next one."""
+
+def index_entries(elements: np.ndarray, percent: int, common: CommonShingles = NONE_COMMON) -> np.ndarray:
+    """The first elements of a set, rare ones before common ones; one more than a similar set can lack."""
     count = len(elements)
-    if not count:
-        return elements
-    starts = band_starts(percent, 1 << (2 * count).bit_length())
-    band = int(np.searchsorted(starts, count, "right")) - 1
-    found = [_entries(elements, band, scheme(starts[band], starts[band + 1] - 1, percent))]
-    if 100 * count >= percent * starts[band + 1]:
-        found.append(_entries(elements, band + 1, scheme(starts[band + 1], starts[band + 2] - 1, percent)))
-    return np.unique(np.concatenate(found))
-
-
-def _entries(elements: np.ndarray, band: int, plan: Scheme) -> np.ndarray:
-    segments = plan.exact + plan.tolerant
-    place = ((elements >> np.uint64(32)) * np.uint64(segments) >> np.uint64(32)).astype(np.int64)
-    values = mixed(elements + np.uint64(band))
-    borders = np.searchsorted(place, np.arange(segments + 1))  # sorted elements are sorted by segment
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(values)])
-    content = sums[borders[1:]] - sums[borders[:-1]]
-    sizes = np.diff(borders)
-    names = mixed(np.arange(segments, dtype=np.uint64) + np.uint64(band << 32))
-    tolerant = np.arange(segments) >= plan.exact
-    blank = sizes <= tolerant
-    kept = ~blank if (blank * (1 + tolerant)).sum() <= plan.blanks else np.ones(segments, bool)
-    whole = mixed(content[kept] + names[kept])
-    left_out = tolerant[place] & kept[place]
-    return np.concatenate([whole, mixed(content[place[left_out]] - values[left_out] + names[place[left_out]])])
+    wanted = count + 1 - -(-percent * count // 100) if count else 0
+    if not len(common.shingles):
+        return elements[:wanted]
+    places = np.minimum(np.searchsorted(common.shingles, elements), len(common.shingles) - 1)
+    texts = np.where(common.shingles[places] == elements, common.texts[places], 0)
+    return elements[np.argsort(texts, kind="stable")[:wanted]]
+
+
+def sketch(elements: np.ndarray) -> bytes:
+    """Whether an odd number of elements falls on each bit, with at least two bits for each element."""
+    bits = max(64, 1 << (2 * len(elements) - 1).bit_length()) if len(elements) else 64
+    odd = np.bincount((elements & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8), bitorder="little").tobytes()
+
+
+def may_be_similar(one: bytes, one_size: int, other: bytes, other_size: int, percent: int) -> bool:
+    """False only if the sets differ in more elements than similar ones can.
+
+    Every bit in which two sketches differ stands for at least one element that
+    only one set has. The longer sketch is folded to the length of the shorter.
+    """
+    low, high = sorted((one, other), key=len)
+    folded, length = int.from_bytes(high, "little"), len(high)
+    while length > len(low):
+        length //= 2
+        folded = (folded >> 8 * length) ^ (folded & ((1 << 8 * length) - 1))
+    differences = max((folded ^ int.from_bytes(low, "little")).bit_count(), abs(one_size - other_size))
+    return (100 + percent) * differences <= (100 - percent) * (one_size + other_size)
+
+
+IDENTITY = pa.schema({"row_id": pa.int64(), "size": pa.int64(), "first": pa.int64(), "second": pa.int64(), "sketch": pa.binary()})
+
+
+def _identity(elements: np.ndarray) -> tuple[int, int, int, bytes]:
+    """The size of a set, two sums that identify it, and its sketch."""
+    first, second = (values.view(np.int64).sum() for values in (elements, mixed(elements)))
+    return len(elements), int(first), int(second), sketch(elements)
 
 
 def _identify(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Batches of (row_id, text) to the size of each set and two sums that identify it."""
+    """Batches of (row_id, text) to the size of each set, two sums that identify it, and its sketch."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sets = [shingles(text, words) for text in text_buffers(batch["text"])]
-            first = np.array([elements.sum(dtype=np.uint64) for elements in sets], np.uint64)
-            second = np.array([mixed(elements).sum(dtype=np.uint64) for elements in sets], np.uint64)
-            yield pa.RecordBatch.from_arrays(
-                [batch["row_id"], pa.array([len(elements) for elements in sets], pa.int64()), pa.array(first.view(np.int64)), pa.array(second.view(np.int64))],
-                ["row_id", "size", "first", "second"],
-            )
+            rows = [(row_id, *_identity(shingles(text, words))) for row_id, text in zip(batch["row_id"].to_pylist(), text_buffers(batch["text"]), strict=True)]
+            yield pa.RecordBatch.from_pylist([dict(zip(IDENTITY.names, row, strict=True)) for row in rows], IDENTITY)
 
     return run
 
 
-def _index(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Batches of (row_id, text) to a row for each index entry of each set."""
+def _index(words: int, entries_of: Callable[[np.ndarray], np.ndarray]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Batches of (row_id, text) to a row for each entry that ``entries_of`` takes from each set."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            entries = [index_entries(shingles(text, words), percent).view(np.int64) for text in text_buffers(batch["text"])]
+            entries = [entries_of(shingles(text, words)).view(np.int64) for text in text_buffers(batch["text"])]
             row_ids = np.repeat(batch["row_id"].to_numpy(), [len(own) for own in entries])
             yield pa.RecordBatch.from_arrays(
                 [pa.array(row_ids, pa.int64()), pa.array(np.concatenate([np.empty(0, np.int64), *entries]), pa.int64())], ["row_id", "entry"]
@@ -142,6 +112,17 @@ def _index(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
     return run
 
 
+def common_shingles(texts: DataFrame, count: int, words: int) -> CommonShingles:
+    """The shingles that most of a bounded choice of ``texts`` hold; they only decide the order of the index."""
+    share = min(SAMPLED_SHARE, SAMPLED_TEXTS / max(count, 1))
+    chosen = texts.where(F.pmod(F.xxhash64("row_id"), F.lit(1 << 30)) < int(share * (1 << 30)))
+    held = chosen.mapInArrow(_index(words, lambda elements: elements), "row_id long, entry long").groupBy("entry").agg(F.count("*").alias("texts"))
+    found = held.where("texts > 1").orderBy(F.desc("texts"), "entry").limit(COMMON_SHINGLES).toArrow()
+    entries, counts = found["entry"].to_numpy().view(np.uint64), found["texts"].to_numpy()
+    order = np.argsort(entries)
+    return CommonShingles(entries[order], counts[order])
+
+
 def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int, scratch: ScratchTables) -> DataFrame:
     """``row_id``, ``size`` and ``component`` of each numbered row; ``component`` is the smallest row id linked to it.
 
@@ -152,31 +133,49 @@ def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int,
     """
     texts = rows.select("row_id", F.col("row").getField(text_column).alias("text"))
     sets = scratch.store(
-        texts.mapInArrow(_identify(words), "row_id long, size long, first long, second long")
+        texts.mapInArrow(_identify(words), "row_id long, size long, first long, second long, sketch binary")
     )
     leaders = sets.where("size > 0").groupBy("size", "first", "second").agg(F.min("row_id").alias("leader"))
     led = scratch.store(sets.select("row_id", "size", "first", "second").join(leaders, ["size", "first", "second"], "left").select(
         "row_id", "size", F.coalesce("leader", "row_id").alias("leader")
     ))
     followers = scratch.store(led.where("row_id <> leader").select("row_id"))
-    # Entries take more room than the texts, so they are sent where they meet and never stored.
-    entries = texts.join(followers, "row_id", "left_anti").mapInArrow(_index(words, percent), "row_id long, entry long")
+    leading = texts.join(followers, "row_id", "left_anti")
+    common = texts.sparkSession.sparkContext.broadcast(common_shingles(leading, sets.count(), words))
+    entries = leading.mapInArrow(_index(words, lambda elements: index_entries(elements, percent, common.value)), "row_id long, entry long")
     # Stored first: comparing and joining in one stage would take two Python workers a core.
-    links = scratch.store(verified_links(texts, candidate_families(entries, scratch), led, words, percent, scratch))
+    links = scratch.store(verified_links(texts, candidate_families(entries, sets, percent, scratch), led, words, percent, scratch))
     components = scratch.store(connected_components(links, scratch))
     return led.join(components, led["leader"] == components["node"], "left").select(
         "row_id", "size", F.coalesce("component", "leader").alias("component")
     )
 
 
-def candidate_families(entries: DataFrame, scratch: ScratchTables) -> DataFrame:
-    """``node`` and ``component`` of the rows that share index entries, directly or through others.
+def candidate_families(entries: DataFrame, sets: DataFrame, percent: int, scratch: ScratchTables) -> DataFrame:
+    """``node`` and ``component`` of the rows that may be similar, directly or through others.
 
-    Every row of an entry is linked to its first one, in one pass over the sorted entries.
+    Rows that share an index entry are linked unless their sketches in ``sets``
+    rule it out. In an entry with very many rows, all are linked to the first.
     """
-    in_entry = Window.partitionBy("entry").orderBy("row_id")
-    links = entries.select("row_id", F.first("row_id").over(in_entry).alias("a")).where("a <> row_id")
-    return scratch.store(connected_components(scratch.store(links.select("a", F.col("row_id").alias("b"))), scratch))
+    in_entry = Window.partitionBy("entry")
+    shared = scratch.store(
+        entries.select("row_id", "entry", F.count("*").over(in_entry).alias("rows"), F.min("row_id").over(in_entry).alias("low")).where("rows > 1")
+    )
+    paired = shared.where(F.col("rows") <= PAIRED_SETS)
+    pairs = paired.select("entry", F.col("row_id").alias("a")).join(paired.select("entry", F.col("row_id").alias("b")), "entry")
+    pairs = pairs.where("a < b").select("a", "b").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("row_id").alias(side), F.struct("sketch", "size").alias(f"set_{side}")), side)
+
+    def possible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sides = [[batch[f"set_{side}"].field(name).to_pylist() for name in ("sketch", "size")] for side in ("a", "b")]
+            kept = [may_be_similar(*both, percent) for both in zip(*sides[0], *sides[1], strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
+
+    crowded = shared.where(F.col("rows") > PAIRED_SETS).where("low <> row_id").select(F.col("low").alias("a"), F.col("row_id").alias("b"))
+    links = scratch.store(pairs.select("a", "b", "set_a", "set_b").mapInArrow(possible, "a long, b long").union(crowded))
+    return scratch.store(connected_components(links, scratch))
 
 
 def verified_links(
