@@ -85,3 +85,16 @@ def test_a_table_in_folders_is_replaced_without_being_dropped(spark, monkeypatch
     write(2)
     assert not [text for text in statements if "DROP" in text.upper()]
     assert [row["price"] for row in warehouse.read("fact").collect()] == [2]
+
+
+def test_an_append_reads_its_own_rows_only(spark, monkeypatch):
+    warehouse = Warehouse.for_run(spark, "folders")
+    table, other = (FolderTable(warehouse, "sales", ["month"], ["day"]) for _ in range(2))
+    table.replace(sales(spark, *((day, 1, "a", day % 3) for day in range(30))))
+    read, folders_of = [], FolderTable._folders_of
+    monkeypatch.setattr(FolderTable, "_folders_of", lambda self, stored: read.append(stored.count()) or folders_of(self, stored))
+    table.append(sales(spark, (1, 2, "b", 1)))
+    assert read == [1]
+    other.append(sales(spark, (2, 2, "b", 2)))  # must find what the first writer did, and the other way round
+    table.append(sales(spark, (3, 2, "b", 0)))
+    assert table.rows().count() == other.rows().count() == 33
