@@ -9,6 +9,7 @@ import pytest
 
 from tillroll.llm import jaccard_join
 from tillroll.llm.rows import numbered
+from tillroll.llm.segments import segment_entries
 from tillroll.llm.shingles import shingles
 from tillroll.scratch import ScratchTables
 
@@ -73,6 +74,27 @@ def test_similar_sets_always_share_an_index_entry():
                 assert len(np.intersect1d(jaccard_join.index_entries(one, percent), jaccard_join.index_entries(two, percent)))
 
 
+def test_similar_sets_always_share_a_segment():
+    rng = np.random.default_rng(6)
+    for percent in (95, 90, 88):
+        for size in [*range(1, 40), 100, 333, 1000]:
+            for _ in range(10):
+                pool = rng.integers(0, 2**63, 2 * size, dtype=np.uint64)
+                union = rng.integers(size, 2 * size + 1)
+                shared = -(-percent * union // 100)
+                left = rng.integers(0, union - shared + 1)
+                one, two = np.sort(pool[: shared + left]), np.sort(np.concatenate([pool[:shared], pool[shared + left : union]]))
+                assert len(np.intersect1d(segment_entries(one, percent), segment_entries(two, percent)))
+
+
+def test_unlike_texts_of_few_phrases_seldom_meet_in_the_index(spark):
+    rng = random.Random(8)
+    texts = [" ".join(f"w{rng.randrange(25)}" for _ in range(200)) for _ in range(400)]  # made up; most shingles are in several texts
+    plain = spark.createDataFrame(list(enumerate(texts)), "row_id long, text string")
+    entries = jaccard_join.index_of(plain, len(texts), 3, 90)
+    assert entries.groupBy("entry").count().where("count > 1").count() < len(texts) / 10
+
+
 def test_blocks_of_a_large_family_join_like_one(spark):
     texts = edited_texts(3, families=2, copies=40)
     rows = numbered(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), ScratchTables(spark))

@@ -3,11 +3,14 @@
 Put all shingles in one order. Two sets of at least the given similarity then
 share one of their first few elements, so each set is indexed by those. Any
 order will do. Here shingles that many texts hold come last, so that texts
-with a common passage rarely meet for that alone. Sets that share an index
-entry are candidates. A bit sketch of each set gives the least number of
-elements in which two of them differ, which rules out most false candidates.
-The others are verified on their whole sets, so no link is missed and none is
-wrong.
+with a common passage rarely meet for that alone. If the sets must be very
+similar, an entry can stand for several shingles at once, which unlike texts
+hardly ever share, however many texts there are; see
+:mod:`tillroll.llm.segments`. Sets that share an index entry are candidates.
+Where entries are single shingles, a bit sketch of each set gives the least
+number of elements in which two of them differ, which rules out most false
+candidates. The others are verified on their whole sets, so no link is missed
+and none is wrong.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import connected_components, numbered
+from tillroll.llm.segments import segment_entries
 from tillroll.llm.shingles import mixed, shingles, text_buffers
 from tillroll.scratch import ScratchTables
 
@@ -30,6 +34,8 @@ BLOCK_SHINGLES = 3_000_000
 SAMPLED_SHARE, SAMPLED_TEXTS = 1 / 16, 20_000
 #: Common shingles that are told apart from rare ones.
 COMMON_SHINGLES = 500_000
+#: Similarity in hundredths from which on sets are indexed by segments, which then hold six shingles or more on average.
+SEGMENTED_PERCENT = 88
 #: Sets of an index entry that are compared in pairs; those of a larger entry are verified together.
 PAIRED_SETS = 100
 
@@ -123,6 +129,16 @@ def common_shingles(texts: DataFrame, count: int, words: int) -> CommonShingles:
     return CommonShingles(entries[order], counts[order])
 
 
+def index_of(texts: DataFrame, count: int, words: int, percent: int) -> DataFrame:
+    """``row_id`` and ``entry``: similar sets have at least one entry in common, and others seldom do."""
+    if percent >= SEGMENTED_PERCENT:
+        entries_of = lambda elements: segment_entries(elements, percent)
+    else:
+        common = texts.sparkSession.sparkContext.broadcast(common_shingles(texts, count, words))
+        entries_of = lambda elements: index_entries(elements, percent, common.value)
+    return texts.mapInArrow(_index(words, entries_of), "row_id long, entry long")
+
+
 def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int, scratch: ScratchTables) -> DataFrame:
     """``row_id``, ``size`` and ``component`` of each numbered row; ``component`` is the smallest row id linked to it.
 
@@ -141,16 +157,28 @@ def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int,
     ))
     followers = scratch.store(led.where("row_id <> leader").select("row_id"))
     leading = texts.join(followers, "row_id", "left_anti")
-    common = texts.sparkSession.sparkContext.broadcast(common_shingles(leading, sets.count(), words))
-    entries = leading.mapInArrow(_index(words, lambda elements: index_entries(elements, percent, common.value)), "row_id long, entry long")
+    entries = index_of(leading, sets.count(), words, percent)
+    families = families_of_entries(entries, scratch) if percent >= SEGMENTED_PERCENT else candidate_families(entries, sets, percent, scratch)
     # Stored first: comparing and joining in one stage would take two Python workers a core.
-    links = scratch.store(verified_links(texts, candidate_families(entries, sets, percent, scratch), led, words, percent, scratch))
+    links = scratch.store(verified_links(texts, families, led, words, percent, scratch))
     components = scratch.store(connected_components(links, scratch))
     return led.join(components, led["leader"] == components["node"], "left").select(
         "row_id", "size", F.coalesce("component", "leader").alias("component")
     )
 
 
+def families_of_entries(entries: DataFrame, scratch: ScratchTables) -> DataFrame:
+    """``node`` and ``component`` of the rows that share index entries, directly or through others.
+
+    Every row of an entry is linked to its first one, so many copies of a text
+    cost no more than as many different texts. For entries that unlike sets
+    seldom share.
+    """
+    in_entry = Window.partitionBy("entry").orderBy("row_id")
+    links = entries.select(F.first("row_id").over(in_entry).alias("a"), F.col("row_id").alias("b")).where("a <> b")
+    return scratch.store(connected_components(scratch.store(links), scratch))
+
+
 def candidate_families(entries: DataFrame, sets: DataFrame, percent: int, scratch: ScratchTables) -> DataFrame:
     """``node`` and ``component`` of the rows that may be similar, directly or through others.
 
