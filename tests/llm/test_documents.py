@@ -99,6 +99,17 @@ def test_languages_of_held_out_documents(spark, sf01):
     assert all(0 <= row["score"] <= 1 for row in found)
 
 
+def test_words_beyond_the_bound_are_forgotten_and_scored_again(spark, monkeypatch):
+    rows = [("a", "abc abd acb"), ("b", "xyz xzy zyx")]
+    model = language.fit_languages(spark.createDataFrame(rows, "lang string, text string"))
+    texts = [f"{'abc' if i % 2 else 'xyz'} {'abcdefghij'[i // 2 % 10] * (2 + i // 20)}" for i in range(600)]
+    expected = list(language.WordScores(model).judge(texts))
+    monkeypatch.setattr(language, "REMEMBERED_WORDS", 10)
+    scores = language.WordScores(model)
+    assert list(scores.judge(texts)) == expected
+    assert len(scores) <= 10 + language.TEXTS
+
+
 def test_a_language_with_few_documents_keeps_its_letters_and_words(spark):
     rng = np.random.default_rng(5)
     text = lambda letters, length: " ".join("".join(rng.choice(list(letters), length)) for _ in range(50))

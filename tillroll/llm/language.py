@@ -30,8 +30,10 @@ LONGEST = 4
 TRAINING_DOCUMENTS = 4_000
 #: Words that a model keeps, and as many n-grams; every language has the same share.
 MOST_ENTRIES = 4_000_000
-#: Scores that a worker remembers, over all words and languages.
-REMEMBERED = 16_000_000
+#: Words that a worker remembers, and their scores over all languages.
+REMEMBERED_WORDS, REMEMBERED = 200_000, 16_000_000
+#: Documents that a worker gets at a time.
+BATCH_DOCUMENTS = 1_000
 #: Texts whose new words are scored together, and scores computed at a time.
 TEXTS, SCORES = 128, 4_000_000
 SMOOTHING = 0.5
@@ -163,6 +165,8 @@ class WordScores(dict):
         languages = self.model.languages
         for part in batched(texts, TEXTS):
             split = [WORDS.findall((text or "").lower()) for text in part]
+            if len(self) > REMEMBERED_WORDS or len(self) * len(languages) > REMEMBERED:
+                self.clear()
             if languages:
                 for words in batched(set().union(*split) - self.keys(), max(1, SCORES // len(languages))):
                     self._add(words)
@@ -180,8 +184,6 @@ def _predict(broadcast) -> Callable[[Iterator[pd.Series]], Iterator[pd.DataFrame
     def run(texts: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         scores = WordScores(broadcast.value)
         for batch in texts:
-            if len(scores) * len(broadcast.value.languages) > REMEMBERED:
-                scores = WordScores(broadcast.value)
             yield pd.DataFrame(list(scores.judge(batch)), columns=["lang", "score"])
 
     return run
@@ -217,5 +219,6 @@ def keep_identified(documents: DataFrame, least_score: float = 0.5) -> DataFrame
     rows = numbered(documents, scratch)
     model = fit_languages(documents.where(~held_out(F.col("doc_id"))))
     judged = rows.select("row_id", predicted(spark, model, F.col("row.text")).alias("found"))
-    dropped = scratch.store(judged.where((F.col("found.lang") == UNDETERMINED) | (F.col("found.score") < least_score)).select("row_id"))
+    untold = (F.col("found.lang") == UNDETERMINED) | (F.col("found.score") < least_score)
+    dropped = scratch.store(judged.where(untold).select("row_id"), BATCH_DOCUMENTS)
     return rows.join(dropped, "row_id", "left_anti").select("row.*")

@@ -79,11 +79,11 @@ def _pieces(definition: str, groups: int, length: int) -> Callable[[Iterator[pa.
             order = pc.add(pc.take(batch["row_id"], arrays[5]), arrays[1]).to_numpy()
             arrays[5] = pa.array(order % groups)
             yield pa.RecordBatch.from_arrays(arrays, ["doc_id", "piece", "start", "length", "ids_crc32", "group"])
+        encoder.forget_words()
 
     return run
 
 
-
 def pack_documents(
     documents: DataFrame, tokenizer: str | None = None, sequence_tokens: int = SEQUENCE_TOKENS, most_documents: int | None = None,
     most_attention: int | None = None, weights: tuple[float, float, float] = WEIGHTS, rule: str = "norm",

@@ -44,9 +44,10 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.narrow = self.tokenizer.get_vocab_size() <= 1 << 16
-        self._clear()
+        self.forget_words()
 
-    def _clear(self) -> None:
+    def forget_words(self) -> None:
+        """Free the table of words; a worker lives on after its task, through jobs that need no tokens."""
         self.known: dict[str, int] = {}
         self.ids, self.starts, self.lengths = (np.empty(0, kind) for kind in (np.uint32, np.int64, np.int64))
 
@@ -67,7 +68,7 @@ class WordEncoder:
         words = split.flatten().dictionary_encode()
         distinct = words.dictionary.to_numpy(zero_copy_only=False)
         if len(self.known) > MOST_WORDS:
-            self._clear()
+            self.forget_words()
         places = np.fromiter((self.known.get(word, -1) for word in distinct), np.int64, len(distinct))
         missing = np.flatnonzero(places < 0)
         if len(missing):
