@@ -6,8 +6,8 @@ the work stays in the JVM and inside whole-stage code generation.
 
 from tillroll.functions.arithmetic import exact_percentage
 from tillroll.functions.casts import to_flag, to_price, to_sale_date, to_whole_number
-from tillroll.functions.text import strip
+from tillroll.functions.text import packed, strip, unpacked
 
 __all__ = [
-    "exact_percentage", "strip", "to_flag", "to_price", "to_sale_date", "to_whole_number",
+    "exact_percentage", "packed", "strip", "to_flag", "to_price", "to_sale_date", "to_whole_number", "unpacked",
 ]
