@@ -55,3 +55,14 @@ def test_stored_fact_keeps_every_customer_id_and_is_small(spark):
     assert_same_rows(rows_of(write_clustered_fact(warehouse, fact)), rows_of(fact))
     files = [row[0] for row in warehouse.read("bss_sales").select(F.input_file_name()).distinct().collect()]
     assert files and all(".zstd." in file for file in files)
+
+
+def test_sales_stay_in_place_unless_articles_are_many(spark, monkeypatch, no_automatic_broadcast):
+    sales, articles, channels = typed_tables(spark)
+    few = business.bss_sales(sales, articles, channels)
+    assert "BroadcastHashJoin" in plan_of(few)
+    monkeypatch.setattr(business, "BROADCAST_ROWS", 0)
+    many = business.bss_sales(sales, articles, channels)
+    assert "BroadcastHashJoin" not in plan_of(many) and "unhex" in plan_of(many)
+    assert_same_rows(rows_of(many), rows_of(few))
+    assert few.count() == 3 * len(CUSTOMERS)
