@@ -66,3 +66,12 @@ def test_sales_stay_in_place_unless_articles_are_many(spark, monkeypatch, no_aut
     assert "BroadcastHashJoin" not in plan_of(many) and "unhex" in plan_of(many)
     assert_same_rows(rows_of(many), rows_of(few))
     assert few.count() == 3 * len(CUSTOMERS)
+
+
+def test_orphans_are_counted_before_they_move(spark, no_automatic_broadcast):
+    repeats = 2 * quality.REPEATED_ROWS + 1
+    child = spark.range(repeats).select(F.lit("ab").alias("id")).union(spark.createDataFrame([("cd",), ("AB",), (None,)], "id string"))
+    parent = spark.createDataFrame([("cd",), (None,)], "id string")
+    orphans = quality.check_relationships(child, "id", parent, "id")
+    assert "partial_count" in plan_of(orphans)
+    assert {tuple(row) for row in orphans.groupBy("from_field").count().collect()} == {("ab", repeats), ("AB", 1)}

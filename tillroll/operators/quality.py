@@ -12,11 +12,16 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
+from tillroll.functions import packed, unpacked
 from tillroll.operators.business import recency_key
 
+# Rows that are made at a time from one counted key.
+REPEATED_ROWS = 10_000
+
 
 def check_not_null(df: DataFrame, column: str) -> DataFrame:
     """Rows whose ``column`` is NULL, every column kept."""
@@ -46,25 +51,32 @@ def check_relationships(child: DataFrame, column: str, parent: DataFrame, field:
     """One ``from_field`` row per child row whose non-NULL key has no parent row.
 
     Orphans are not deduplicated: an orphan key sold five times gives five rows.
+    They are counted per key, and each key is repeated at the end.
     """
-    parent_keys = parent.select(F.col(field).alias("parent_key"))
-    return (
-        child.where(F.col(column).isNotNull())
-        .join(parent_keys, F.col(column) == F.col("parent_key"), "left_anti")
-        .select(F.col(column).alias("from_field"))
-    )
+    orphans, restored = _orphan_keys(child, column, parent, field)
+    first = F.explode(F.sequence(F.lit(0), F.col("rows") - 1, F.lit(REPEATED_ROWS))).alias("first")
+    some = orphans.select("key", "rows", first)
+    last = F.least(F.col("rows"), F.col("first") + REPEATED_ROWS)
+    return some.select("key", F.explode(F.sequence(F.col("first") + 1, last))).select(restored.alias("from_field"))
 
 
-def _count_relationship_orphans(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
-    # Orphan rows counted from per-key row counts: the child is reduced to one
-    # row per key and task before any shuffle, so a hot key costs one row.
-    per_key = child.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("key")).agg(
+def _orphan_keys(child: DataFrame, column: str, parent: DataFrame, field: str) -> tuple[DataFrame, Column]:
+    """Each non-NULL ``key`` without a parent row with its number of child ``rows``, and the column's value from ``key``.
+
+    The child is reduced to one row per key and task before any shuffle, so a
+    hot key costs one row. Text keys travel packed.
+    """
+    both_text = all(isinstance(df.schema[c].dataType, StringType) for df, c in ((child, column), (parent, field)))
+    key, restored = (packed, unpacked("key")) if both_text else (F.col, F.col("key"))
+    per_key = child.where(F.col(column).isNotNull()).groupBy(key(column).alias("key")).agg(
         F.count(F.lit(1)).alias("rows")
     )
-    parent_keys = parent.select(F.col(field).alias("key")).distinct()
-    return per_key.join(parent_keys, "key", "left_anti").agg(
-        F.coalesce(F.sum("rows"), F.lit(0)).alias("failures")
-    )
+    return per_key.join(parent.select(key(field).alias("key")), "key", "left_anti"), restored
+
+
+def _count_relationship_orphans(child: DataFrame, column: str, parent: DataFrame, field: str) -> DataFrame:
+    orphans, _ = _orphan_keys(child, column, parent, field)
+    return orphans.agg(F.coalesce(F.sum("rows"), F.lit(0)).alias("failures"))
 
 
 def check_columns_exist(df: DataFrame, columns: Sequence[str]) -> DataFrame:
