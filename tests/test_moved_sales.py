@@ -75,3 +75,14 @@ def test_orphans_are_counted_before_they_move(spark, no_automatic_broadcast):
     orphans = quality.check_relationships(child, "id", parent, "id")
     assert "partial_count" in plan_of(orphans)
     assert {tuple(row) for row in orphans.groupBy("from_field").count().collect()} == {("ab", repeats), ("AB", 1)}
+
+
+def test_sales_meet_article_versions_with_short_customer_ids(spark):
+    sales, _, channels = typed_tables(spark)
+    versions = spark.createDataFrame(
+        [("a", 1, None, "p", "Top", "Shop", "Women")],
+        "article_id string, version int, valid_from timestamp_ntz, product_code string, prod_name string, department_name string, section_name string",
+    )
+    dated = history.with_article_version(sales, versions, channels)
+    assert "unhex" in plan_of(dated)
+    assert sorted(map(str, (row["customer_reference"] for row in dated.collect()))) == sorted(map(str, CUSTOMERS))

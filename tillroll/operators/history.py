@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions import packed, unpacked
+
 
 def article_history(catalogue: DataFrame, deliveries: DataFrame) -> DataFrame:
     """One row per version of each article.
@@ -39,16 +41,17 @@ def with_article_version(sales: DataFrame, versions: DataFrame, channels: DataFr
     ``versions`` is an article history. The last version that started on the
     sale date or earlier counts, or else the article's first. The versions of an
     article travel as one row, so each sale meets its article once and is never
-    repeated. Sales of unknown articles or channels are dropped.
+    repeated; customer ids travel packed. Sales of unknown articles or channels are dropped.
     """
     version = F.struct("version", "valid_from", "product_code", "prod_name", "department_name", "section_name")
     articles = versions.groupBy(F.col("article_id").alias("article_reference")).agg(F.array_sort(F.collect_list(version)).alias("versions"))
     started = lambda one: one["valid_from"].isNull() | (one["valid_from"].cast("date") <= F.col("t_dat"))
     valid = F.coalesce(F.try_element_at(F.filter("versions", started), F.lit(-1)), F.element_at("versions", 1))
     names = channels.select("sales_channel_id", "sales_channel_name")
-    dated = sales.join(articles, F.col("article_id") == F.col("article_reference")).join(names, "sales_channel_id").withColumn("valid", valid)
+    moved = sales.withColumn("customer_id", packed("customer_id"))
+    dated = moved.join(articles, F.col("article_id") == F.col("article_reference")).join(names, "sales_channel_id").withColumn("valid", valid)
     return dated.select(
-        F.col("t_dat").alias("sales_date"), F.col("customer_id").alias("customer_reference"), "article_reference", "price", "sales_channel_name",
+        F.col("t_dat").alias("sales_date"), unpacked("customer_id").alias("customer_reference"), "article_reference", "price", "sales_channel_name",
         "valid.version", F.col("valid.product_code").alias("product_reference"), F.col("valid.prod_name").alias("product_name"),
         "valid.department_name", "valid.section_name",
     )
