@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import numbered
-from tillroll.scratch import ScratchTables, broadcast_if_few
+from tillroll.scratch import BATCH_TEXTS, ScratchTables, broadcast_if_few
 
 PRIMES = (2_147_483_647, 2_147_483_629)
 BASES = (1_284_865_837, 911_382_323)
@@ -145,14 +145,14 @@ def find_copies(
     text = normalised(F.col("row").getField(text_column))
     prints = fingerprints(rows.select("row_id", text.alias("text")), primes, huge_chars)
     ids = rows.select("row_id", F.col("row").getField(id_column).alias("id"))
-    open_rows = scratch.store(prints.join(ids, "row_id"))
+    open_rows = scratch.store(prints.join(ids, "row_id"), BATCH_TEXTS)
     settled = []
     while True:
         repeated = _repeated(open_rows, scratch)
         members = scratch.store(
             open_rows.where("bytes > 0").join(broadcast_if_few(repeated), FINGERPRINT).select("row_id", "leader")
         )
-        others = scratch.store(_differing(rows, text, members))
+        others = scratch.store(_differing(rows, text, members), BATCH_TEXTS)
         if others.isEmpty():
             settled.append(_with_leaders(open_rows, repeated))
             break

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.rows import connected_components, numbered
 from tillroll.llm.segments import segment_entries
 from tillroll.llm.shingles import mixed, shingles, text_buffers
-from tillroll.scratch import ScratchTables
+from tillroll.scratch import BATCH_TEXTS, ScratchTables
 
 #: Shingles that one verification task holds of each of its two sides, about.
 BLOCK_SHINGLES = 3_000_000
@@ -149,7 +149,7 @@ def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int,
     """
     texts = rows.select("row_id", F.col("row").getField(text_column).alias("text"))
     sets = scratch.store(
-        texts.mapInArrow(_identify(words), "row_id long, size long, first long, second long, sketch binary")
+        texts.mapInArrow(_identify(words), "row_id long, size long, first long, second long, sketch binary"), BATCH_TEXTS
     )
     leaders = sets.where("size > 0").groupBy("size", "first", "second").agg(F.min("row_id").alias("leader"))
     led = scratch.store(sets.select("row_id", "size", "first", "second").join(leaders, ["size", "first", "second"], "left").select(
@@ -160,7 +160,7 @@ def similar_groups(rows: DataFrame, text_column: str, words: int, percent: int,
     entries = index_of(leading, sets.count(), words, percent)
     families = families_of_entries(entries, scratch) if percent >= SEGMENTED_PERCENT else candidate_families(entries, sets, percent, scratch)
     # Stored first: comparing and joining in one stage would take two Python workers a core.
-    links = scratch.store(verified_links(texts, families, led, words, percent, scratch))
+    links = scratch.store(verified_links(texts, families, led, words, percent, scratch), BATCH_TEXTS)
     components = scratch.store(connected_components(links, scratch))
     return led.join(components, led["leader"] == components["node"], "left").select(
         "row_id", "size", F.coalesce("component", "leader").alias("component")
@@ -176,7 +176,7 @@ def families_of_entries(entries: DataFrame, scratch: ScratchTables) -> DataFrame
     """
     in_entry = Window.partitionBy("entry").orderBy("row_id")
     links = entries.select(F.first("row_id").over(in_entry).alias("a"), F.col("row_id").alias("b")).where("a <> b")
-    return scratch.store(connected_components(scratch.store(links), scratch))
+    return scratch.store(connected_components(scratch.store(links, BATCH_TEXTS), scratch))
 
 
 def candidate_families(entries: DataFrame, sets: DataFrame, percent: int, scratch: ScratchTables) -> DataFrame:
@@ -187,7 +187,8 @@ def candidate_families(entries: DataFrame, sets: DataFrame, percent: int, scratc
     """
     in_entry = Window.partitionBy("entry")
     shared = scratch.store(
-        entries.select("row_id", "entry", F.count("*").over(in_entry).alias("rows"), F.min("row_id").over(in_entry).alias("low")).where("rows > 1")
+        entries.select("row_id", "entry", F.count("*").over(in_entry).alias("rows"), F.min("row_id").over(in_entry).alias("low")).where("rows > 1"),
+        BATCH_TEXTS,
     )
     paired = shared.where(F.col("rows") <= PAIRED_SETS)
     pairs = paired.select("entry", F.col("row_id").alias("a")).join(paired.select("entry", F.col("row_id").alias("b")), "entry")

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm.rows import numbered
-from tillroll.scratch import ScratchTables
+from tillroll.scratch import BATCH_TEXTS, ScratchTables
 
 UNDETERMINED = "und"
 WORDS = re.compile(r"[^\W\d_]+")
@@ -32,8 +32,6 @@ TRAINING_DOCUMENTS = 4_000
 MOST_ENTRIES = 4_000_000
 #: Words that a worker remembers, and their scores over all languages.
 REMEMBERED_WORDS, REMEMBERED = 200_000, 16_000_000
-#: Documents that a worker gets at a time.
-BATCH_DOCUMENTS = 1_000
 #: Texts whose new words are scored together, and scores computed at a time.
 TEXTS, SCORES = 128, 4_000_000
 SMOOTHING = 0.5
@@ -220,5 +218,5 @@ def keep_identified(documents: DataFrame, least_score: float = 0.5) -> DataFrame
     model = fit_languages(documents.where(~held_out(F.col("doc_id"))))
     judged = rows.select("row_id", predicted(spark, model, F.col("row.text")).alias("found"))
     untold = (F.col("found.lang") == UNDETERMINED) | (F.col("found.score") < least_score)
-    dropped = scratch.store(judged.where(untold).select("row_id"), BATCH_DOCUMENTS)
+    dropped = scratch.store(judged.where(untold).select("row_id"), BATCH_TEXTS)
     return rows.join(dropped, "row_id", "left_anti").select("row.*")

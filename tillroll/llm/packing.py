@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.tokens import tokenizer_definition, word_encoder
+from tillroll.scratch import BATCH_TEXTS, ScratchTables
 
 SEQUENCE_TOKENS = 2048
 END_OF_TEXT = 0
@@ -109,7 +110,13 @@ def pack_documents(
         return pieces.assign(sequence_id=pieces["group"] + groups * bins, offset=places).drop(columns="group")
 
     texts = documents.select(F.col("doc_id").cast("long"), "text", F.monotonically_increasing_id().alias("row_id"))
-    pieces = texts.mapInArrow(_pieces(tokenizer_definition(tokenizer), groups, sequence_tokens), "doc_id long, piece long, start long, length long, ids_crc32 long, group long")
+    pieces = ScratchTables(documents.sparkSession).store(
+        texts.mapInArrow(
+            _pieces(tokenizer_definition(tokenizer), groups, sequence_tokens),
+            "doc_id long, piece long, start long, length long, ids_crc32 long, group long",
+        ),
+        BATCH_TEXTS,
+    )
     return pieces.groupBy("group").applyInPandas(fill, "doc_id long, piece long, start long, length long, ids_crc32 long, sequence_id long, offset long").withColumn("piece", F.col("piece").cast("int"))
 
 
